@@ -132,3 +132,44 @@ def with_running_totals(
             F.coalesce(F.col(f"__q_o_{v}"), zero) + F.coalesce(F.col(f"__q_l_{v}"), zero),
         )
     return out.drop(_PID, _MID, *[f"__q_l_{v}" for v in value_cols], *[f"__q_o_{v}" for v in value_cols])
+
+
+def hash_rank_within(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    key: str,
+    seed: int = 42,
+    rank_col: str = "hash_rank",
+    size_col: str | None = None,
+    bucket_digits: int = 4,
+) -> DataFrame:
+    """Add the 0-based rank of each row inside its group in hash order of ``key``.
+
+    Hash order sorts by the lower-case hex MD5 of '<seed>:' + key, then by the key. Because the
+    hash is uniform, its first ``bucket_digits`` hex digits cut every group into up to 16**digits
+    buckets of near-equal size, whatever the group's size. Rows are ranked inside their bucket
+    (a small window), and the counts of the earlier buckets of the group are added. The table of
+    bucket counts has at most one row per (group, bucket), and the result is a pure function of
+    the data, so a retried task computes the same ranks.
+    """
+    from quarry.functions.hashing import hash_key
+
+    h, b = "__q_h", "__q_b"
+    groups = list(group_cols)
+    hashed = df.withColumn(h, hash_key(key, seed)).withColumn(
+        b, F.conv(F.substring(h, 1, bucket_digits), 16, 10).cast("int")
+    )
+    counts = hashed.groupBy(*groups, b).agg(F.count(F.lit(1)).alias("__q_n"))
+    before = Window.partitionBy(*groups).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *groups, b, F.coalesce(F.sum("__q_n").over(before), F.lit(0)).alias("__q_off"),
+        F.sum("__q_n").over(Window.partitionBy(*groups)).alias("__q_size"),
+    )
+    local = F.row_number().over(Window.partitionBy(*groups, b).orderBy(h, key)) - 1
+    ranked = hashed.withColumn("__q_local", local)
+    ranked = ranked.join(offsets.withColumnsRenamed({g: f"__q_o_{g}" for g in groups}).withColumnRenamed(b, "__q_ob"),
+                         [ranked[g].eqNullSafe(F.col(f"__q_o_{g}")) for g in groups] + [ranked[b] == F.col("__q_ob")])
+    ranked = ranked.withColumn(rank_col, (F.col("__q_off") + F.col("__q_local")).cast("long"))
+    if size_col:
+        ranked = ranked.withColumn(size_col, F.col("__q_size").cast("long"))
+    return ranked.drop(h, b, "__q_local", "__q_off", "__q_size", "__q_ob", *[f"__q_o_{g}" for g in groups])
