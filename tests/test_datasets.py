@@ -143,7 +143,7 @@ def test_training_batches_and_cap(spark, sf01):
 
 def test_suppression_chain(spark):
     # three boxes in a chain: b overlaps a, c overlaps b but not a; b is dropped so c survives
-    boxes = [(0, 0, 10, 10, 0.9), (5, 0, 10, 10, 0.8), (10, 0, 10, 10, 0.7), (100, 100, 5, 5, 0.4)]
+    boxes = [(0, 0, 10, 10, 0.9), (3, 0, 10, 10, 0.8), (6, 0, 10, 10, 0.7), (100, 100, 5, 5, 0.4)]
     df = spark.createDataFrame([(1, boxes)], "frame_id long, boxes array<struct<x:int,y:int,w:int,h:int,score:double>>")
     kept = [r["index"] for r in df.select(F.inline(G.suppress(F.col("boxes")))).collect()]
     assert kept == [0, 2]
