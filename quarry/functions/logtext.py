@@ -33,9 +33,13 @@ _ISO_RE = (
 )
 
 
+# The same characters listed one by one, for a linear-time trim.
+WHITE_SPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace() or 0x1C <= c <= 0x1F)
+
+
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space, keeping everything else."""
-    return F.regexp_replace(col, STRIP_RE, "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def line_time(line: Column) -> Column:
@@ -79,9 +83,13 @@ def severity_array(line: Column) -> Column:
 
 def metric_matches(line: Column) -> Column:
     """array<struct<event, digits>> of every discovered metric, reserved names removed."""
-    names = F.regexp_extract_all(line, F.lit(METRIC_RE), 1)
-    digits = F.regexp_extract_all(line, F.lit(METRIC_RE), 2)
-    pairs = F.arrays_zip(names.alias("event"), digits.alias("digits"))
+    whole = F.regexp_extract_all(line, F.lit(METRIC_RE), 0)
+    pairs = F.transform(
+        whole,
+        lambda m: F.struct(
+            F.substring_index(m, "=", 1).alias("event"), F.substring(m, F.instr(m, "=") + 1, 1 << 30).alias("digits")
+        ),
+    )
     reserved = F.array(*[F.lit(n) for n in RESERVED_METRIC_NAMES])
     return F.filter(pairs, lambda p: ~F.array_contains(reserved, F.upper(p["event"])))
 

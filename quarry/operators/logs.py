@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import logtext as LT
-from quarry.operators.ordering import with_global_index
+from quarry.operators.ordering import with_block_index
 
 EVENT_ORDER = ("source", "line_no", "position")
 DEFAULT_PAGE_SIZE = 30
@@ -139,9 +140,10 @@ def template_dictionary(
         start = max_issued + 1
     elif max_issued is not None:
         start = max_issued + 1
-    numbered = with_global_index(
-        first, [F.col("f.source"), F.col("f.line_no"), F.col("f.position")], col="msg_id", start=start
+    keyed = first.select(
+        "template", "f", F.col("f.source").alias("__src"), F.col("f.line_no").alias("__line"), F.col("f.position").alias("__pos")
     )
+    numbered = with_block_index(keyed, "__src", "__line", ["__pos"], col="msg_id", start=start)
     new = numbered.select(F.col("msg_id").cast("int").alias("msg_id"), "template", F.col("f.time").alias("first_seen"))
     if existing is not None:
         return existing.select("msg_id", "template", "first_seen").unionByName(new)
@@ -162,8 +164,8 @@ def split_quarantine(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def number_events(events: DataFrame, start: int = 1) -> DataFrame:
-    """event_id = start, start+1, ... in event order."""
-    return with_global_index(events, list(EVENT_ORDER), col="event_id", start=start)
+    """event_id = start, start+1, ... in event order (source, line_no, position)."""
+    return with_block_index(events, "source", "line_no", ["position"], col="event_id", start=start)
 
 
 def store_rows(numbered: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -188,11 +190,18 @@ def store_rows(numbered: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def ingest_events(lines: DataFrame, variables: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Parse clean lines into (stored events, template dictionary, quarantine), with no prior state."""
-    events = parse_events(lines, variables)
+    """Parse clean lines into (stored events, template dictionary, quarantine), with no prior state.
+
+    The parsed events feed the numbering, the dictionary and the quarantine, so they are
+    persisted (memory, spilling to disk) instead of being parsed once per branch. The lineage is
+    kept: blocks lost with an executor are parsed again, with the same result.
+    """
+    events = parse_events(lines, variables).persist(StorageLevel.MEMORY_AND_DISK)
     good, bad = split_quarantine(events)
+    # The dictionary depends only on the order of first occurrence, not on event ids, so it is
+    # built from the same parsed rows as the numbering, not from the numbered events.
+    dictionary = template_dictionary(templated_with_time(good))
     numbered = number_events(good)
-    dictionary = template_dictionary(templated_with_time(numbered))
     return store_rows(numbered, dictionary), dictionary, bad
 
 

@@ -173,3 +173,39 @@ def hash_rank_within(
     if size_col:
         ranked = ranked.withColumn(size_col, F.col("__q_size").cast("long"))
     return ranked.drop(h, b, "__q_local", "__q_off", "__q_size", "__q_ob", *[f"__q_o_{g}" for g in groups])
+
+
+def with_block_index(
+    df: DataFrame,
+    group_col: str,
+    num_col: str,
+    tie_cols: Sequence[str] = (),
+    col: str = "row_id",
+    start: int = 1,
+    block_bits: int = 20,
+) -> DataFrame:
+    """Number rows start, start+1, ... in the order (group_col, num_col, *tie_cols), which must be unique.
+
+    For data ordered by a group and an integer position inside it (a file and its line numbers),
+    rows are cut into blocks of (group, num_col >> block_bits). Each block is numbered by a small
+    window, and the row counts of all earlier blocks are added. The offset table has one row per
+    block, so it stays small at any scale, and a group holding a third of all rows is spread over
+    many blocks. No checkpoint is needed: the numbering is a pure function of the data.
+    """
+    blk = "__q_blk"
+    keyed = df.withColumn(blk, F.shiftright(F.col(num_col).cast("long"), block_bits))
+    counts = keyed.groupBy(group_col, blk).agg(F.count(F.lit(1)).alias("__q_n"))
+    # One row per block: the window runs over the block table, not over the data.
+    before = Window.orderBy(group_col, blk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col(group_col).alias("__q_g"), F.col(blk).alias("__q_b"),
+        F.coalesce(F.sum("__q_n").over(before), F.lit(0)).alias("__q_off"),
+    )
+    local = F.row_number().over(Window.partitionBy(group_col, blk).orderBy(num_col, *tie_cols))
+    numbered = keyed.withColumn("__q_local", local)
+    joined = numbered.join(
+        offsets, (numbered[group_col].eqNullSafe(offsets["__q_g"])) & (numbered[blk] == offsets["__q_b"])
+    )
+    return joined.withColumn(col, F.lit(start).cast("long") + F.col("__q_off") + F.col("__q_local") - 1).drop(
+        blk, "__q_local", "__q_g", "__q_b", "__q_off"
+    )

@@ -23,6 +23,7 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The events and dictionary that the batch ingest stores, computed without writing."""
     events, dictionary, _ = L.ingest_events(clean(spark, tables_dir))
     return events, dictionary
 
