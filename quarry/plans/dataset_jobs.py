@@ -369,3 +369,17 @@ def model_evaluation(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return metrics.crossJoin(auc).select(
         F.lit(threshold).alias("threshold"), "accuracy", "precision", "recall", "f1", "bce", "auc"
     )
+
+
+def fit_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train on frames with frame_id % 10 < 8, tune on % 10 = 8, save the model, score every frame."""
+    from quarry.operators import models as M
+
+    feats = M.with_features(frames(spark, tables_dir))
+    labelled = feats.where(F.col("label").isNotNull())
+    train = labelled.where(F.col("frame_id") % 10 < 8)
+    val = labelled.where(F.col("frame_id") % 10 == 8)
+    model, threshold = M.fit_classifier(train, val)
+    out = out_dir or job_dir(spark, "classifier")
+    M.save(model, threshold, out, spark)
+    return M.score(model, feats).select("frame_id", "probability", F.lit(threshold).alias("threshold"))
