@@ -192,29 +192,33 @@ def balance_classes(images: DataFrame, protected: Sequence[str] = (PROTECTED_GRO
     whole = df.where(F.col("__size") == F.col("__m"))
     cut = df.where(F.col("__size") > F.col("__m"))
 
-    # Protected rows: all of them, or m of them by spaced sample when there are at least m.
-    protected_rows = cut.where("__prot")
-    many = protected_rows.where(F.col("__p") >= F.col("__m"))
-    few = protected_rows.where(F.col("__p") < F.col("__m"))
-    kept_protected = spaced_sample(many, ["label"], ["filepath"], F.col("__m")).unionByName(few)
-
-    # Regular rows: a quota per group, then an exact correction in hash order.
-    regular = cut.where(~F.col("__prot") & (F.col("__p") < F.col("__m")))
-    gsize = regular.groupBy("label", "group").agg(F.count(F.lit(1)).alias("__s"))
-    regular = regular.join(gsize, ["label", "group"])
+    # One pass of file-order positions serves both kinds of row: protected rows form their own
+    # group, and keep m of them by spaced sample when there are at least m; regular groups keep
+    # their quota. Protected rows of a class with fewer than m are all kept without positions.
+    few = cut.where(F.col("__prot") & (F.col("__p") < F.col("__m")))
+    sampled = cut.where(~F.col("__prot") | (F.col("__p") >= F.col("__m")))
+    sampled = sampled.where(F.col("__prot") | (F.col("__p") < F.col("__m")))
+    gsize = sampled.groupBy("label", "group").agg(F.count(F.lit(1)).alias("__s"))
+    sampled = sampled.join(gsize, ["label", "group"])
     share = (F.col("__m") - F.col("__p")).cast("double") / F.col("__reg").cast("double")
-    quota = F.least(F.col("__s"), F.greatest(F.lit(1), F.bround(F.col("__s") * share, 0).cast("long")))
-    regular = regular.withColumn("__quota", quota)
-    placed = positions_within(regular, ["label", "group"], ["filepath"], pos_col="__pos", size_col=None)
+    quota = F.when(F.col("__prot"), F.col("__m")).otherwise(
+        F.least(F.col("__s"), F.greatest(F.lit(1), F.bround(F.col("__s") * share, 0).cast("long")))
+    )
+    placed = positions_within(sampled.withColumn("__quota", quota), ["label", "group"], ["filepath"], pos_col="__pos", size_col=None)
     placed = placed.withColumn("__kept", spaced_pick(F.col("__pos"), F.col("__s"), F.col("__quota")))
-    ranked = hash_rank_within(placed, ["label", "__kept"], "filepath", seed, rank_col="__hr")
-    kept_count = placed.where("__kept").groupBy("label").agg(F.count(F.lit(1)).alias("__k"))
+    kept_protected = placed.where(F.col("__prot") & F.col("__kept"))
+
+    # Regular rows: an exact correction of the quota total in hash order.
+    regular = placed.where(~F.col("__prot"))
+    ranked = hash_rank_within(regular, ["label", "__kept"], "filepath", seed, rank_col="__hr")
+    kept_count = regular.where("__kept").groupBy("label").agg(F.count(F.lit(1)).alias("__k"))
     ranked = ranked.join(kept_count, "label", "left").withColumn("__k", F.coalesce("__k", F.lit(0)))
     target = F.col("__m") - F.col("__p")
     chosen = ranked.where(
         (F.col("__kept") & (F.col("__hr") < target))
         | (~F.col("__kept") & (F.col("__hr") < target - F.col("__k")))
     )
+    kept_protected = kept_protected.unionByName(few, allowMissingColumns=True)
     cols = ["filepath", "label", "group"]
     return whole.select(*cols).unionByName(kept_protected.select(*cols)).unionByName(chosen.select(*cols))
 

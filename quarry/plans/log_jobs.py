@@ -29,8 +29,8 @@ def stored(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def log_lines_clean(spark, tables_dir):
-    """Stripped, de-duplicated, non-blank lines."""
-    return clean(spark, tables_dir)
+    """Stripped, de-duplicated, non-blank lines in line order (source, then line_no)."""
+    return clean(spark, tables_dir).orderBy("source", "line_no")
 
 
 def log_timestamps(spark, tables_dir):
