@@ -362,3 +362,33 @@ def sample_frames(frames: DataFrame, target: int = 300, stride: int | None = Non
     return joined.where((F.col("frame_no") - F.col("__first")) % F.col("stride") == 0).select(
         "frame_id", "video", "frame_no", "stride"
     )
+
+
+def select_new_items(candidates: DataFrame, existing: DataFrame, total: int = 1200) -> DataFrame:
+    """Pick search results per query, in query order, up to an equal quota of ``total // queries``.
+
+    ``candidates`` has query_no, query, position and item_id; ``existing`` has item_id. Items
+    already held, or taken by an earlier query, are skipped and use no quota. Queries are few (one
+    per search phrase), so they are taken in turn; each cut is a top-k by position, never a sort of
+    all candidates in one task.
+    """
+    from pyspark.sql import Window
+
+    queries = [r["query_no"] for r in candidates.select("query_no").distinct().orderBy("query_no").collect()]
+    if not queries:
+        return candidates.select("query", "item_id", "position").withColumn("rank", F.lit(None).cast("int")).limit(0)
+    quota = total // len(queries)
+    taken = existing.select("item_id").distinct()
+    picked = []
+    for q in queries:
+        mine = candidates.where(F.col("query_no") == q)
+        first = mine.groupBy("query", "item_id").agg(F.min("position").alias("position"))
+        fresh = first.join(taken, "item_id", "left_anti").orderBy("position", "item_id").limit(quota)
+        # Only the quota's rows reach this window.
+        ranked = fresh.withColumn("rank", F.row_number().over(Window.orderBy("position", "item_id")).cast("int"))
+        picked.append(ranked)
+        taken = taken.unionByName(ranked.select("item_id"))
+    out = picked[0]
+    for p in picked[1:]:
+        out = out.unionByName(p)
+    return out.select("query", "item_id", "position", "rank")

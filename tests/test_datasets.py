@@ -162,3 +162,15 @@ def test_auc_and_best_f1_example(spark):
     assert best.threshold == pytest.approx(0.35) and best.f1 == pytest.approx(0.8, abs=1e-6)
     empty = spark.createDataFrame([(0, 0.2)], "label int, score double")
     assert tuple(E.best_f1_threshold(empty).first()) == (0.5, 0.0)
+
+
+def test_select_new_items_skips_held_and_taken(spark):
+    # made-up search results: two queries sharing item 'b'; 'a' is already held
+    cands = spark.createDataFrame(
+        [(0, "q0", 1, "a"), (0, "q0", 2, "b"), (0, "q0", 3, "c"), (0, "q0", 4, "d"),
+         (1, "q1", 1, "b"), (1, "q1", 2, "e"), (1, "q1", 3, "e"), (1, "q1", 4, "f"), (1, "q1", 5, "g")],
+        "query_no int, query string, position int, item_id string",
+    )
+    held = spark.createDataFrame([("a",)], "item_id string")
+    got = sorted((r.query, r.item_id, r.rank) for r in D.select_new_items(cands, held, total=4).collect())
+    assert got == [("q0", "b", 1), ("q0", "c", 2), ("q1", "e", 1), ("q1", "f", 2)]
