@@ -175,3 +175,19 @@ def test_line_rules(spark):
 def test_page_rules():
     assert L.page_bounds(0, 0) == (1, 30)
     assert L.page_bounds(3, 5000) == (3, 1000)
+
+
+def test_ingest_rerun_and_empty_input_append_nothing(spark, sf001):
+    import tempfile
+
+    from quarry.sources import eventstore as ES
+
+    store = ES.event_store(spark, tempfile.mkdtemp(prefix="quarry-store-"))
+    lines = J.clean(spark, sf001)
+    first = ES.append_lines(store, lines)
+    assert first["appended"] > 0
+    again = ES.append_lines(store, lines)
+    assert again["appended"] == 0 and again["max_event_id"] == first["max_event_id"]
+    empty = ES.append_lines(store, lines.limit(0))
+    assert empty["appended"] == 0
+    assert ES.read_events(store).count() == first["appended"]
