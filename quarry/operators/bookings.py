@@ -33,7 +33,8 @@ def lookup(table: DataFrame, key: str, ids: Sequence, condition: Column | None =
     """Rows whose ``key`` is one of ``ids`` or that satisfy ``condition``, each row once."""
     pred = F.col(key).isin(list(ids)) if ids else F.lit(False)
     if condition is not None:
-        pred = pred | F.coalesce(condition, F.lit(False))
+        # A null condition drops the row as false does; left bare so the filter reaches the scan.
+        pred = pred | condition
     return table.where(pred)
 
 
