@@ -189,18 +189,21 @@ def validate_rooms(batch: DataFrame, rooms: DataFrame, room_types: DataFrame) ->
     ('too_long'), not used by another room of the table ('number_taken') or of the batch
     ('duplicate_in_batch'), type id positive and existing ('room_type').
     """
-    numbered = batch.withColumn("__row", F.monotonically_increasing_id())
     taken = rooms.select(F.col("room_number").alias("__taken"), F.col("room_id").alias("__owner"))
+    keys = batch.select("room_id", "room_number").distinct()
     clash = (
-        numbered.join(taken, numbered["room_number"] == taken["__taken"])
-        .where(numbered["room_id"].isNull() | (numbered["room_id"] != taken["__owner"]))
-        .select("__row")
+        keys.join(taken, keys["room_number"] == taken["__taken"])
+        .where(keys["room_id"].isNull() | (keys["room_id"] != taken["__owner"]))
+        .select(F.col("room_id").alias("__cid"), F.col("room_number").alias("__cnum"))
         .distinct()
         .withColumn("__clash", F.lit(True))
     )
     in_batch = batch.groupBy("room_number").agg(F.count(F.lit(1)).alias("__dups"))
     types = room_types.select("room_type_id").distinct().withColumn("__type_ok", F.lit(True))
-    checked = numbered.join(clash, "__row", "left").join(in_batch, "room_number", "left").join(types, "room_type_id", "left")
+    hit = batch["room_id"].eqNullSafe(clash["__cid"]) & batch["room_number"].eqNullSafe(clash["__cnum"])
+    checked = batch.join(clash, hit, "left").drop("__cid", "__cnum").join(in_batch, "room_number", "left").join(
+        types, "room_type_id", "left"
+    )
     reason = (
         F.when(F.col("room_number").isNull() | F.col("room_number").rlike(r"^\s*$"), F.lit("room_number"))
         .when(F.length("room_number") > ROOM_NUMBER_LIMIT, F.lit("too_long"))
@@ -211,7 +214,7 @@ def validate_rooms(batch: DataFrame, rooms: DataFrame, room_types: DataFrame) ->
     return (
         checked.withColumn("reject_reason", reason)
         .withColumn("valid", F.col("reject_reason").isNull())
-        .drop("__row", "__clash", "__dups", "__type_ok")
+        .drop("__clash", "__dups", "__type_ok")
     )
 
 

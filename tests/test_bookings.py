@@ -110,3 +110,17 @@ def test_booking_create_ids_are_new(spark, sf001):
     top = Tables(spark, sf001).bookings.agg(F.max("booking_id")).first()[0]
     assert created.where(F.col("booking_id") <= top).count() == 0
     assert created.select("booking_id").distinct().count() == created.count()
+
+
+def test_validate_rooms_rules(spark):
+    rooms = spark.createDataFrame([(1, "101", 1), (2, "102", 1)], "room_id bigint, room_number string, room_type_id bigint")
+    types = spark.createDataFrame([(1,)], "room_type_id bigint")
+    batch = spark.createDataFrame(
+        [(1, "101", 1), (None, "102", 1), (None, " ", 1), (None, "X" * 21, 1), (None, "201", 1), (None, "201", 1), (None, "301", 9)],
+        "room_id bigint, room_number string, room_type_id bigint",
+    )
+    got = sorted((r.room_number, r.reject_reason) for r in B.validate_rooms(batch, rooms, types).collect())
+    assert got == sorted([
+        ("101", None), ("102", "number_taken"), (" ", "room_number"), ("X" * 21, "too_long"),
+        ("201", "duplicate_in_batch"), ("201", "duplicate_in_batch"), ("301", "room_type"),
+    ])
