@@ -7,6 +7,7 @@ DuckDB over the same tables, what the matching job returns.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,8 +105,11 @@ def group_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def manifest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The manifest as computed (not written): filepath, label, video_name, split."""
-    return D.to_manifest(group_split(spark, tables_dir))
+    """The manifest as computed (not written): filepath, label, video_name, split.
+
+    The reports read it several times, so it is persisted (one small row per kept image).
+    """
+    return D.to_manifest(group_split(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def build_manifest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
