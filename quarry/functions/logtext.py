@@ -55,19 +55,8 @@ def line_time(line: Column) -> Column:
     second = F.substring_index(rest, " ", 1)
     pair = F.concat(first, F.lit(" "), second)
     spaced = F.when(pair.rlike(_SPACE_TS_RE), pair.try_cast("timestamp_ntz"))
-    date_part = F.regexp_extract(first, _ISO_RE, 1)
-    hm = F.regexp_extract(first, _ISO_RE, 2)
-    sec = F.regexp_extract(first, _ISO_RE, 3)
-    frac = F.regexp_extract(first, _ISO_RE, 4)
-    iso_text = F.concat(
-        date_part,
-        F.lit(" "),
-        F.when(hm == "", F.lit("00:00")).otherwise(hm),
-        F.lit(":"),
-        F.when(sec == "", F.lit("00")).otherwise(sec),
-        F.when(frac == "", F.lit("")).otherwise(F.concat(F.lit("."), frac)),
-    )
-    iso = F.when(first.rlike(_ISO_RE), iso_text.try_cast("timestamp_ntz"))
+    # One regex guards the ISO shape; the cast then reads it and drops a zone offset unconverted.
+    iso = F.when(first.rlike(_ISO_RE), first.try_cast("timestamp_ntz"))
     return F.when(has_two, F.coalesce(spaced, iso))
 
 

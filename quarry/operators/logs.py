@@ -41,22 +41,24 @@ def line_timestamps(lines: DataFrame) -> DataFrame:
 
 def severity_events(lines: DataFrame) -> DataFrame:
     """'error' and 'warning' events; the message is the whole line."""
-    return lines.select(
-        "source",
-        "line_no",
-        F.posexplode(LT.severity_array(F.col("line"))).alias("position", "event"),
-        LT.line_time(F.col("line")).alias("time"),
-        F.col("line").alias("msg"),
+    timed = lines.select(
+        "source", "line_no", "line", LT.line_time(F.col("line")).alias("time"),
+        LT.severity_array(F.col("line")).alias("__items"),
+    )
+    return timed.select(
+        "source", "line_no", "time", F.col("line").alias("msg"), F.posexplode("__items").alias("position", "event")
     ).select("source", "line_no", "position", "event", "time", "msg")
 
 
+def _timed(lines: DataFrame, items: F.Column) -> DataFrame:
+    """(source, line_no, time, items): the time is computed once per line, before any explode."""
+    return lines.select("source", "line_no", LT.line_time(F.col("line")).alias("time"), items.alias("__items"))
+
+
 def metric_events(lines: DataFrame) -> DataFrame:
     """Every discovered name=digits metric, one row per match; index counts kept matches."""
-    return lines.select(
-        "source",
-        "line_no",
-        LT.line_time(F.col("line")).alias("time"),
-        F.posexplode(LT.metric_matches(F.col("line"))).alias("index", "m"),
+    return _timed(lines, LT.metric_matches(F.col("line"))).select(
+        "source", "line_no", "time", F.posexplode("__items").alias("index", "m")
     ).select(
         "source", "line_no", "index", F.col("m.event").alias("event"), "time", LT.to_value(F.col("m.digits")).alias("value")
     )
@@ -64,11 +66,8 @@ def metric_events(lines: DataFrame) -> DataFrame:
 
 def tracked_metric_events(lines: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Only the listed metrics, the first match of each per line."""
-    return lines.select(
-        "source",
-        "line_no",
-        LT.line_time(F.col("line")).alias("time"),
-        F.explode(LT.tracked_matches(F.col("line"), list(variables))).alias("m"),
+    return _timed(lines, LT.tracked_matches(F.col("line"), list(variables))).select(
+        "source", "line_no", "time", F.explode("__items").alias("m")
     ).select("source", "line_no", F.col("m.event").alias("event"), "time", LT.to_value(F.col("m.digits")).alias("value"))
 
 
@@ -88,11 +87,8 @@ def parse_events(lines: DataFrame, variables: Sequence[str] | None = None) -> Da
         found,
         lambda m: F.struct(m["event"].alias("event"), F.lit(None).cast("string").alias("msg"), m["digits"].alias("digits")),
     )
-    return lines.select(
-        "source",
-        "line_no",
-        LT.line_time(line).alias("time"),
-        F.posexplode(F.concat(sev, met)).alias("position", "e"),
+    return _timed(lines, F.concat(sev, met)).select(
+        "source", "line_no", "time", F.posexplode("__items").alias("position", "e")
     ).select(
         "source",
         "line_no",
