@@ -46,6 +46,22 @@ def booking_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.booking_details(t.bookings, t.booking_lines, t.guests, t.rooms, t.services)
 
 
+BOOKING_DETAILS_SQL = """
+WITH l AS (
+  SELECT l.booking_id,
+         list({'line_id': l.line_id, 'service_name': coalesce(s.name, 'ID: ' || l.service_id::VARCHAR),
+               'service_date': l.service_date, 'sub_total': l.sub_total} ORDER BY l.line_id) AS services
+  FROM booking_lines l LEFT JOIN services s ON s.service_id = l.service_id
+  GROUP BY l.booking_id)
+SELECT b.booking_id,
+       coalesce(g.first_name || ' ' || g.last_name, 'ID: ' || b.guest_id::VARCHAR) AS guest_name,
+       coalesce(r.room_number, 'ID: ' || b.room_id::VARCHAR) AS room_number,
+       b.check_in, b.check_out, b.total_price, coalesce(l.services, []) AS services
+FROM bookings b LEFT JOIN guests g ON g.guest_id = b.guest_id LEFT JOIN rooms r ON r.room_id = b.room_id
+LEFT JOIN l ON l.booking_id = b.booking_id
+"""
+
+
 def revenue_by_room_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return B.revenue_by_room_type(t.room_types, t.rooms, t.bookings)

@@ -15,6 +15,7 @@ from quarry.plans import booking_jobs as J
 SQL_JOBS = [
     ("room_catalog", J.ROOM_CATALOG_SQL),
     ("guest_bookings", J.GUEST_BOOKINGS_SQL),
+    ("booking_details", J.BOOKING_DETAILS_SQL),
     ("revenue_by_room_type", J.REVENUE_BY_ROOM_TYPE_SQL),
     ("service_usage", J.SERVICE_USAGE_SQL),
     ("guest_spend", J.GUEST_SPEND_SQL),
