@@ -175,3 +175,22 @@ def test_metrics_total_row(spark, sf001):
     total = rows[None]
     assert total.requests == sum(r.requests for c, r in rows.items() if c is not None)
     assert total.success_rate == pytest.approx(100 * (1 - total.failures / total.requests))
+
+
+def test_greedy_cover_order_and_stop(spark):
+    # made-up bank totals: per-client ties broken by address as numbers (10.0.0.9 before 10.0.0.10)
+    rows = [
+        ("10.0.0.10", Decimal("300.00"), 3),
+        ("10.0.0.9", Decimal("200.00"), 2),
+        ("10.0.0.2", Decimal("500.00"), 1),
+        ("10.0.0.5", Decimal("0.00"), 0),
+        ("10.0.0.1", Decimal("900.00"), 1),
+    ]
+    totals = spark.createDataFrame(rows, "bank string, total_balance decimal(38,2), account_count long")
+    got = [(r.rank, r.bank, r.cumulative, r.reached) for r in L.greedy_cover(totals, "650.00", exclude="10.0.0.1").collect()]
+    got.sort()
+    assert got == [
+        (1, "10.0.0.5", Decimal("0.00"), True),
+        (2, "10.0.0.2", Decimal("500.00"), True),
+        (3, "10.0.0.9", Decimal("700.00"), True),
+    ]
