@@ -184,6 +184,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     )
 
 
+def unique_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, one for repeated rows; all columns stay."""
+    kept = near_duplicates(docs, width, percent, id_col, text_col).where("kept").select(F.col(id_col).alias("_id")).distinct()
+    rows = docs.join(kept, F.col(id_col).eqNullSafe(F.col("_id")), "left_semi").withColumn("_key", F.xxhash64(text_col))
+    return rows.dropDuplicates([id_col, "_key"]).select(docs.columns)
+
+
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near copies among all documents: texts that share 80% of their four-word shingles or more."""
     return near_duplicates(Tables(spark, tables_dir).documents, width=4)

@@ -14,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.llm import bytetext
 from quarry.llm.staging import staged
@@ -112,7 +113,7 @@ def judged_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _without_lines(text: pd.Series, removed: pd.Series) -> pd.Series:
     """Each text without the lines whose hashes are listed."""
 
