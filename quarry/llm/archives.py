@@ -78,7 +78,7 @@ def _written(folder: str, date: str):
     return run
 
 
-def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", chunk: int = CHUNK_BYTES) -> DataFrame:
     """Write a record for each page to gzipped archives in ``folder``; returns their paths and numbers of records.
 
     The payload is the page in UTF-8, empty for null. Of equal payloads of 1,000 bytes or more, the page
@@ -91,9 +91,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     rows = rows.join(first, ["digest", "size"], "left")
     refers_to = F.when(F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first")), F.col("first"))
     rows = rows.withColumns({"refers_to": refers_to, "record": F.coalesce("id", F.expr("uuid()"))})
-    last = F.when(F.col("refers_to").isNull(), F.greatest(F.ceil(F.col("size") / CHUNK_BYTES).cast("int"), F.lit(1)) - 1).otherwise(0)
+    last = F.when(F.col("refers_to").isNull(), F.greatest(F.ceil(F.col("size") / chunk).cast("int"), F.lit(1)) - 1).otherwise(0)
     data = F.when(F.col("refers_to").isNull(), F.col("text")).otherwise("").cast("binary")
-    part = lambda k: F.struct((k == F.col("last")).alias("last"), F.substring("data", k * CHUNK_BYTES + 1, F.lit(CHUNK_BYTES)).alias("data"))
+    part = lambda k: F.struct((k == F.col("last")).alias("last"), F.substring("data", k * chunk + 1, F.lit(chunk)).alias("data"))
     rows = rows.withColumns({"last": last, "data": data}).select("record", "url", "digest", "size", "refers_to", F.posexplode(F.transform(F.sequence(F.lit(0), "last"), part)).alias("chunk", "part"))
     date = datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     written = rows.select("record", "url", "digest", "size", "refers_to", "chunk", "part.last", "part.data").mapInArrow(_written(folder, date), "path string, records long")
@@ -114,7 +114,7 @@ def _digest(value: str) -> str:
     return base64.b32decode(value.upper()).hex() if len(value) == 32 else value.lower()
 
 
-def record_chunks(stream: gzip.GzipFile) -> Iterator[dict]:
+def record_chunks(stream: gzip.GzipFile, chunk: int = CHUNK_BYTES) -> Iterator[dict]:
     """Rows for each response and revisit of an archive, one per chunk of payload and at least one."""
     while line := stream.readline():
         if not line.strip():
@@ -123,7 +123,7 @@ def record_chunks(stream: gzip.GzipFile) -> Iterator[dict]:
         left = int(fields["content-length"])
         kind = fields.get("warc-type")
         if kind not in ("response", "revisit"):
-            while left and (data := stream.read(min(left, CHUNK_BYTES))):
+            while left and (data := stream.read(min(left, chunk))):
                 left -= len(data)
             continue
         start = stream.tell()
@@ -136,7 +136,7 @@ def record_chunks(stream: gzip.GzipFile) -> Iterator[dict]:
             continue
         total, size = hashlib.sha1(), 0
         while True:
-            data = stream.read(min(left, CHUNK_BYTES))
+            data = stream.read(min(left, chunk))
             if left and not data:
                 raise EOFError(f"{row['record']} ends {left} bytes early")
             left, size = left - len(data), size + len(data)
@@ -147,7 +147,7 @@ def record_chunks(stream: gzip.GzipFile) -> Iterator[dict]:
                 break
 
 
-def _read(folder: str, with_data: bool):
+def _read(folder: str, with_data: bool, chunk: int):
     names = ["record", "kind", "refers_to", "chunk", "data", "size", "digest", "last"]
     types = [pa.string(), pa.string(), pa.string(), pa.int32(), pa.binary(), pa.int64(), pa.string(), pa.bool_()]
 
@@ -158,7 +158,7 @@ def _read(folder: str, with_data: bool):
             for path in batch.column("path").to_pylist():
                 rows, held = [], 0
                 with files.open_input_stream(f"{root}/{path}", compression=None) as raw, gzip.GzipFile(fileobj=raw) as stream:
-                    for row in record_chunks(stream):
+                    for row in record_chunks(stream, chunk):
                         rows.append(row if with_data else row | {"data": None})
                         held += len(row["data"]) * with_data + 500
                         if held > 1 << 23:
@@ -170,7 +170,7 @@ def _read(folder: str, with_data: bool):
     return run
 
 
-def read_archives(archives: DataFrame, folder: str, with_data: bool = True) -> DataFrame:
+def read_archives(archives: DataFrame, folder: str, with_data: bool = True, chunk: int = CHUNK_BYTES) -> DataFrame:
     """The chunk table of archives listed by ``path`` in ``folder``.
 
     Columns: record (its id), kind (response or revisit), refers_to, chunk (from 0), data, size and
@@ -178,7 +178,7 @@ def read_archives(archives: DataFrame, folder: str, with_data: bool = True) -> D
     they refer to) and last. An empty payload has one empty chunk.
     """
     schema = "record string, kind string, refers_to string, chunk int, data binary, size long, digest string, last boolean"
-    return archives.select("path").repartition(max(1, archives.count()), "path").mapInArrow(_read(folder, with_data), schema)
+    return archives.select("path").repartition(max(1, archives.count()), "path").mapInArrow(_read(folder, with_data, chunk), schema)
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ class Parser:
         seen = np.unique(np.frombuffer(b"".join(samples.values()), np.uint8))
         self.symbols = np.zeros(256, np.int64)
         self.symbols[seen] = np.arange(2, len(seen) + 2)
-        self.width, parts, self.roots, first = len(seen) + 2, [], [], 0
+        self.width, parts, self.roots, first = len(seen) + 2, [np.zeros((0, len(seen) + 2), np.int32)], [], 0
         for language in self.languages:
             moves = suffix_automaton(samples[language])
             table = np.zeros((len(moves), self.width), np.int64)

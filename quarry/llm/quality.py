@@ -25,6 +25,10 @@ MOST_DOCUMENTS = 20
 #: A document that keeps a smaller share of its words than this is depleted.
 LEAST_LEFT = 0.5
 
+#: Minima over a text's three-word windows that make its fingerprint: texts of Jaccard similarity s share
+#: it with the chance s**3, near copies mostly, texts with a common passage seldom.
+FINGERPRINTS = 3
+
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 #: Lines are compared in lower case, with every digit as 0 and any white space between words.
@@ -68,14 +72,17 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.flatnonzero(~pd.Series(line).duplicated())
         words = np.bincount(line, sizes).astype(np.int64)
         each = pa.array(np.searchsorted(first, lines).astype(np.int32))
-        marks = [int(found[a:b].min()) if b > a else int(keys[c]) if c < d else 0 for a, b, c, d in zip(at, at[1:], lines, lines[1:])]
+        marks, full = np.zeros(len(at) - 1, np.uint64), np.diff(at) > 0
+        for k in range(FINGERPRINTS * full.any()):
+            least = np.minimum.reduceat(bytetext.mix(found + np.uint64(k)), at[:-1][full])
+            marks[full] = bytetext.mix(marks[full] + least)
         columns = {
             "n_words": np.diff(firsts),
             "word_chars": bytetext.per_text(letters, offsets),
             "n_symbols": bytetext.per_text(_SYMBOL[data], offsets),
             "n_dup_lines": bytetext.per_text(repeated, lines),
             "n_repeat_words": bytetext.per_text(covered, firsts),
-            "fingerprint": np.array(marks, np.uint64).view(np.int64),
+            "fingerprint": marks.view(np.int64),
             "lines": pa.ListArray.from_arrays(each, pa.array(keys[first].view(np.int64))),
             "line_words": pa.ListArray.from_arrays(each, pa.array(words)),
         }
