@@ -18,7 +18,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Drop documents that are in no language: those without letters. Others without a language get one."""
     samples = language.labelled_sample(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
     found = language.predict_languages(docs, samples).where(F.col("lang_pred") != language.UNKNOWN)
-    return found.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return found.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
