@@ -51,7 +51,7 @@ def line_time(line: Column) -> Column:
     """
     has_two = F.instr(line, " ") > 0
     first = F.substring_index(line, " ", 1)
-    rest = F.substring(line, F.instr(line, " ") + 1, 1 << 30)
+    rest = F.substring(line, F.instr(line, " ") + 1, F.length(line))
     second = F.substring_index(rest, " ", 1)
     pair = F.concat(first, F.lit(" "), second)
     spaced = F.when(pair.rlike(_SPACE_TS_RE), pair.try_cast("timestamp_ntz"))
@@ -76,7 +76,7 @@ def metric_matches(line: Column) -> Column:
     pairs = F.transform(
         whole,
         lambda m: F.struct(
-            F.substring_index(m, "=", 1).alias("event"), F.substring(m, F.instr(m, "=") + 1, 1 << 30).alias("digits")
+            F.substring_index(m, "=", 1).alias("event"), F.substring(m, F.instr(m, "=") + 1, F.length(m)).alias("digits")
         ),
     )
     reserved = F.array(*[F.lit(n) for n in RESERVED_METRIC_NAMES])

@@ -19,7 +19,7 @@ EMAIL_LIMIT = 200
 PHONE_LIMIT = 50
 ROOM_NUMBER_LIMIT = 20
 # An email shaped x@y.z with no white space anywhere (the guest form's rule).
-EMAIL_RE = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
+EMAIL_RE = r"(?U)^[^\s@]+@[^\s@]+\.[^\s@]+\z"
 
 
 def _zero() -> Column:
@@ -161,7 +161,7 @@ def validate_guests(rows: DataFrame, strict: bool = False, as_of=None) -> DataFr
     Rules: first and last name not blank; names at most 100 characters, email 200 and phone 50;
     in strict mode also an email shaped x@y.z and a birth date before ``as_of``.
     """
-    blank = r"^\s*$"
+    blank = r"(?U)^\s*\z"
     too_long = (
         (F.length("first_name") > NAME_LIMIT)
         | (F.length("last_name") > NAME_LIMIT)

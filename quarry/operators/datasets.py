@@ -45,7 +45,7 @@ def path_parts(files: DataFrame) -> DataFrame:
         .withColumn("class_dir", F.get(F.col("__seg"), 3))
         .withColumn(
             "relpath",
-            F.when(F.size("__seg") >= 5, F.array_join(F.slice(F.col("__seg"), 5, 1 << 20), "/")),
+            F.when(F.size("__seg") >= 5, F.array_join(F.slice(F.col("__seg"), 5, F.size("__seg")), "/")),
         )
         .withColumn("name", F.element_at(F.col("__seg"), -1))
     )

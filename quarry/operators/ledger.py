@@ -66,7 +66,7 @@ def distinct_commands(log: DataFrame) -> DataFrame:
 
 def stripped(line: Column) -> Column:
     """The line without surrounding white space."""
-    return F.regexp_replace(line, r"^\s+|\s+$", "")
+    return F.regexp_replace(line, r"(?U)^\s+|\s+\z", "")
 
 
 def tokens(line: Column) -> Column:
@@ -127,7 +127,8 @@ def parse_commands(log: DataFrame, default_port: int = DEFAULT_PORT) -> DataFram
         & (~has_colon | ((F.size(colon_parts) == 2) & port_val.isNotNull()))
     )
     amount_arg = F.when(F.col("code").isin("AD", "AW"), F.get("__t", 2)).when(F.col("code") == "RP", F.get("__t", 1))
-    amount_ok = amount_arg.rlike(_AMOUNT_RE)
+    # An amount with more digits than money has room for is as bad as one that is no number.
+    amount_ok = amount_arg.rlike(_AMOUNT_RE) & amount_arg.try_cast(MONEY).isNotNull()
     error = (
         F.when(F.length("line") > MAX_LINE, F.lit("too_long"))
         .when(~F.col("code").isin(*KNOWN_CODES), F.lit("unknown_command"))
@@ -223,17 +224,26 @@ def _rate_fold(limit: int, window_us: int):
                     client, admitted = c, []
                 if p:
                     bisect.insort(admitted, t)
+                    del admitted[:-limit]
                     continue
                 recent = len(admitted) - bisect.bisect_left(admitted, t - window_us)
                 ok = recent < limit
                 if ok:
+                    # A request is refused exactly if the limit-th latest admission is in its window.
                     bisect.insort(admitted, t)
+                    del admitted[:-limit]
                 out.append((s, c, ok))
             yield pd.DataFrame(out, columns=["seq", "client_ip", "admitted"])
 
     return fold
 
 
+def clock_micros(ts: Column) -> Column:
+    """Microseconds of a time without a zone, the same in every session time zone."""
+    seconds = F.datediff(ts, F.lit("1970-01-01").cast("date")).cast("long") * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60
+    return (seconds * 1_000_000 + F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
 def rate_limit(
     requests: DataFrame,
     limit: int = RATE_LIMIT,
@@ -249,13 +259,13 @@ def rate_limit(
     """
     ip, _ = host_port(F.col("client"))
     rows = requests.select(
-        F.col("seq"), ip.alias("client_ip"), F.unix_micros(F.col("ts").cast("timestamp")).alias("__us"),
+        F.col("seq"), ip.alias("client_ip"), clock_micros(F.col("ts")).alias("__us"),
         F.lit(False).alias("__prior"),
     )
     if prior_admitted is not None:
         prior = prior_admitted.select(
-            F.lit(None).cast("long").alias("seq"), "client_ip",
-            F.unix_micros(F.col("ts").cast("timestamp")).alias("__us"), F.lit(True).alias("__prior"),
+            F.lit(-1).cast("long").alias("seq"), "client_ip",
+            clock_micros(F.col("ts")).alias("__us"), F.lit(True).alias("__prior"),
         )
         rows = prior.unionByName(rows)
     n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -290,7 +300,6 @@ class _Bank:
         self.held: set[int] = set()
         self.freed: list[int] = []
         self.next_fresh = FIRST_ACCOUNT
-        self.max_seq = -1
 
     def open(self, account: str, balance: Decimal, seq: int = -1):
         self.accounts[account] = balance
@@ -328,10 +337,9 @@ def _apply(bank: _Bank, code: str, account, amount, seq: int, late_check: bool):
     """Apply one command; returns (account, outcome, reason, balance after)."""
     zero = Decimal("0.00")
     if late_check:
-        last = bank.max_seq if code == "AC" else bank.last_seq.get(account, -1)
-        if seq <= last:
+        # Opening an account depends on no other account's commands, so it is never late.
+        if code != "AC" and seq <= bank.last_seq.get(account, -1):
             return account, "late", None, bank.accounts.get(account)
-    bank.max_seq = max(bank.max_seq, seq)
     if code == "AC":
         num = bank.lowest_free()
         if num is None:
@@ -364,9 +372,10 @@ def _ledger_fold(late_check: bool):
         name, bank = None, None
 
         def final(bank_name, state):
+            # Closed accounts keep their last seq, so that an older command still counts as late.
             return [
-                ("final", None, bank_name, a, None, None, None, b, state.last_seq.get(a))
-                for a, b in state.accounts.items()
+                ("final" if a in state.accounts else "closed", None, bank_name, a, None, None, None, state.accounts.get(a), last)
+                for a, last in state.last_seq.items()
             ]
 
         for b in batches:
@@ -378,10 +387,10 @@ def _ledger_fold(late_check: bool):
                         out.extend(final(name, bank))
                     name, bank = bk, _Bank()
                 if opening:
-                    last = None if pd.isna(seq) else int(seq)
-                    bank.open(account, balance, -1 if last is None else last)
-                    if last is not None:
-                        bank.max_seq = max(bank.max_seq, last)
+                    if balance is None:
+                        bank.last_seq[account] = int(seq)
+                    else:
+                        bank.open(account, balance, int(seq))
                     continue
                 amt = None if amount is None or (isinstance(amount, float) and pd.isna(amount)) else amount
                 acct, outcome, reason, bal = _apply(bank, code, account, amt, int(seq), late_check)
@@ -405,11 +414,11 @@ def run_ledger(
 
     ``opening`` (bank, account, balance[, last_seq]) is the state before the first command. Returns
     one 'command' row per command (outcome, reason, balance after) and one 'final' row per
-    account open at the end.
+    account open at the end; 'closed' rows keep the last seq of accounts closed since.
     """
     open_rows = opening.select(
         "bank", "account", F.col("balance").cast(MONEY).alias("balance"),
-        (F.col("last_seq") if "last_seq" in opening.columns else F.lit(None)).cast("long").alias("seq"),
+        F.coalesce(F.col("last_seq") if "last_seq" in opening.columns else F.lit(None), F.lit(-1)).cast("long").alias("seq"),
         F.lit(None).cast("string").alias("code"), F.lit(None).cast(MONEY).alias("amount"),
         F.lit(True).alias("__opening"),
     )

@@ -20,12 +20,14 @@ GUEST_FIELDS = {
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
-    return (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(path)
-        .select(F.col("_metadata.file_path").alias("file"), F.col("value"))
-    )
+    """Every file with its text; readers leave out files of no bytes, only the list of files has them."""
+    texts = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+    listed = spark.createDataFrame([(name,) for name in texts.inputFiles()], "file string")
+    texts = texts.select(F.col("_metadata.file_path").alias("file"), F.col("value"))
+    # The list may write file:///a where the reader writes file:/a.
+    same = lambda file: F.regexp_replace(file, "^([^:/]+):/+", "$1:/")
+    joined = listed.join(texts.withColumnRenamed("file", "read"), same(F.col("file")) == same(F.col("read")), "left")
+    return joined.select("file", F.coalesce("value", F.lit("")).alias("value"))
 
 
 def read_json_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -35,7 +37,7 @@ def read_json_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     number, their 0-based index in the array, the guest fields ('' when absent) and the birth date.
     """
     raw = _files(spark, path).withColumn(
-        "arr", F.when(F.btrim(F.col("value")).startswith("["), F.from_json("value", "array<map<string,string>>"))
+        "arr", F.when(F.col("value").rlike(r"(?s)^\s*\[.*\]\s*\z"), F.from_json("value", "array<map<string,string>>"))
     )
     reason = (
         F.when(F.btrim(F.col("value")) == "", F.lit("empty_file"))
@@ -54,7 +56,7 @@ def read_json_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
         "file_no",
         F.col("index").cast("int"),
         *[F.coalesce(F.col("obj")[key], F.lit("")).alias(name) for name, key in GUEST_FIELDS.items()],
-        F.to_date(F.col("obj")["dateofbirth"]).alias("date_of_birth"),
+        F.col("obj")["dateofbirth"].try_cast("date").alias("date_of_birth"),
     )
     rejected = checked.where(F.col("reason").isNotNull()).join(numbering, "file").select("file_no", "file", "reason")
     return out, rejected
