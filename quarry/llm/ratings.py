@@ -18,7 +18,7 @@ from quarry.sources.tables import Tables
 
 #: Hashed features; rated documents to learn from at most; how many of them a feature must be in to
 #: have a weight; passes over them; and the slope that a weight other than zero must be worth.
-FEATURES, SAMPLE, LEAST_DOCUMENTS, PASSES, LASSO = 1 << 21, 20_000, 12, 150, 1e-4
+FEATURES, SAMPLE, LEAST_DOCUMENTS, PASSES, LASSO = 1 << 21, 10_000, 8, 150, 1e-4
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
