@@ -13,6 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.logtext import strip_ws
+from quarry.operators.ordering import with_global_index
+from quarry.session import ensure_checkpoint_dir
+
 MONEY = "decimal(18,2)"
 NAME_LIMIT = 100
 EMAIL_LIMIT = 200
@@ -205,7 +209,7 @@ def validate_rooms(batch: DataFrame, rooms: DataFrame, room_types: DataFrame) ->
         types, "room_type_id", "left"
     )
     reason = (
-        F.when(F.col("room_number").isNull() | F.col("room_number").rlike(r"^\s*$"), F.lit("room_number"))
+        F.when(F.col("room_number").isNull() | F.col("room_number").rlike(r"(?U)^\s*\z"), F.lit("room_number"))
         .when(F.length("room_number") > ROOM_NUMBER_LIMIT, F.lit("too_long"))
         .when(F.col("__clash").isNotNull(), F.lit("number_taken"))
         .when(F.col("__dups") > 1, F.lit("duplicate_in_batch"))
@@ -309,8 +313,6 @@ def upsert_rows(table: DataFrame, changes: DataFrame, key: str, order: Sequence[
     other change replaces the whole row of that key, and a change to an unknown key is rejected.
     Returns the new table, the applied changes and the rejected or superseded ones with a reason.
     """
-    from quarry.operators.ordering import with_global_index
-
     cols = table.columns
     updates = changes.where(F.col(key).isNotNull())
     inserts = changes.where(F.col(key).isNull())
@@ -490,8 +492,6 @@ def import_records(table: DataFrame, batch: DataFrame, checked: DataFrame, next_
     ``checked`` is the batch with ``valid`` and ``reject_reason``; one invalid row rejects the whole
     batch. Accepted rows are appended with new ids from ``next_id`` in ``order``.
     """
-    from quarry.operators.ordering import with_global_index
-
     counts = checked.agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("valid")).alias("invalid_rows")
     ).first()
@@ -504,3 +504,98 @@ def import_records(table: DataFrame, batch: DataFrame, checked: DataFrame, next_
         new_table = table.unionByName(numbered.select(*table.columns))
     report = {"accepted": accepted, "rows": rows, "invalid_rows": invalid, "imported": rows if accepted else 0}
     return report, new_table, rejected
+
+
+def import_room_batches(batches: DataFrame, rooms: DataFrame, room_types: DataFrame) -> dict[str, DataFrame]:
+    """Import batches of rooms one after another in the order of their names, each whole or not at all.
+
+    ``batches`` has batch, room_number and room_type_id. A row is invalid if its number is blank, too long,
+    used by a room (of ``rooms`` or of a batch accepted before) or by another row of its batch, or if its
+    type is unknown. Returns the new ``rooms``, the ``invalid`` rows with a reason, and a ``report`` per batch.
+
+    Batches that are valid by themselves only compete for numbers. In each pass, those that come first for
+    all their numbers are accepted and every other one that wants such a number is refused, so the
+    passes follow the longest chain of competing batches, not their number.
+    """
+    ensure_checkpoint_dir(batches.sparkSession)
+    marked = lambda rows, name: rows.distinct().withColumn(name, F.lit(True))
+    twice = batches.groupBy("batch", "room_number").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    checked = (
+        batches.join(marked(rooms.select("room_number"), "taken"), "room_number", "left")
+        .join(marked(twice, "twice"), ["batch", "room_number"], "left")
+        .join(marked(room_types.select("room_type_id"), "known"), "room_type_id", "left")
+    )
+    reason = (
+        F.when(F.col("room_number").isNull() | F.col("room_number").rlike(r"(?U)^\s*\z"), "room_number")
+        .when(F.length("room_number") > ROOM_NUMBER_LIMIT, "too_long")
+        .when(F.col("taken"), "number_taken")
+        .when(F.col("twice"), "duplicate_in_batch")
+        .when(F.col("known").isNull() | (F.col("room_type_id") <= 0), "room_type")
+    )
+    checked = checked.select(*batches.columns, reason.alias("reason")).checkpoint()
+
+    refused = checked.where("reason IS NOT NULL").select("batch").distinct()
+    open_ = checked.join(refused, "batch", "left_anti").select("batch", "room_number").checkpoint()
+    accepted = open_.limit(0)
+    while not open_.isEmpty():
+        first = open_.groupBy("room_number").agg(F.min("batch").alias("first"))
+        won = open_.join(first, "room_number").groupBy("batch").agg(F.every(F.col("batch") == F.col("first")).alias("won")).where("won")
+        numbers = open_.join(won, "batch", "left_semi").checkpoint()
+        accepted = accepted.unionByName(numbers).checkpoint()
+        decided = open_.join(numbers.select("room_number"), "room_number", "left_semi").select("batch").distinct()
+        open_ = open_.join(decided, "batch", "left_anti").checkpoint()
+
+    owner = accepted.select("room_number", F.col("batch").alias("owner"))
+    late = F.when(F.col("owner") < F.col("batch"), "number_taken")
+    checked = checked.join(owner, "room_number", "left").withColumn("reason", F.coalesce("reason", late))
+    report = checked.groupBy("batch").agg(F.count("*").alias("rows"), F.count("reason").alias("invalid_rows"))
+    report = report.withColumn("accepted", F.col("invalid_rows") == 0).withColumn("imported", F.when(F.col("accepted"), F.col("rows")).otherwise(0))
+    new = batches.join(accepted.select("batch").distinct(), "batch", "left_semi")
+    top = rooms.agg(F.coalesce(F.max("room_id"), F.lit(0))).first()[0]
+    new = with_global_index(new.drop("room_id"), ["batch", "room_number"], col="room_id", start=int(top) + 1)
+    return {
+        "rooms": rooms.unionByName(new.select(*rooms.columns)),
+        "invalid": checked.where("reason IS NOT NULL").select("batch", "room_number", "room_type_id", "reason"),
+        "report": report,
+    }
+
+
+def merge_duplicate_guests(guests: DataFrame, bookings: DataFrame) -> dict[str, DataFrame]:
+    """Merge guests who are the same person into the one with the lowest id, and move their bookings there.
+
+    The same person has the same first name, last name and email apart from case and outer white space; a
+    guest who lacks one of them is merged with nobody. Returns the new ``guests`` and ``bookings``, and
+    ``merged``: each removed guest with the id that stays and how many bookings moved.
+    """
+    person = ["first_name", "last_name", "email"]
+    keyed = guests.select("guest_id", *[strip_ws(F.lower(c)).alias(c) for c in person])
+    keyed = keyed.where(" AND ".join(f"{c} <> ''" for c in person))
+    kept = keyed.groupBy(person).agg(F.min("guest_id").alias("kept_id"), F.count("*").alias("n")).where("n > 1")
+    moves = keyed.join(kept, person).where("guest_id <> kept_id").select("guest_id", "kept_id")
+    counts = bookings.groupBy("guest_id").agg(F.count("*").alias("bookings"))
+    return {
+        "guests": guests.join(moves, "guest_id", "left_anti"),
+        "bookings": bookings.join(moves, "guest_id", "left").withColumn("guest_id", F.coalesce("kept_id", "guest_id")).select(*bookings.columns),
+        "merged": moves.join(counts, "guest_id", "left").select("guest_id", "kept_id", F.coalesce("bookings", F.lit(0)).alias("bookings")),
+    }
+
+
+def nightly_occupancy(rooms: DataFrame, room_types: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Occupied and double-booked rooms of each type on every night on which any room is occupied.
+
+    A stay takes the nights from check-in to the day before check-out, one at least. Rooms of unknown
+    types are left out.
+    """
+    typed = rooms.join(room_types.select("room_type_id"), "room_type_id", "left_semi").select("room_id", "room_type_id")
+    last = F.greatest("check_in", F.date_sub("check_out", 1))
+    stays = bookings.join(typed, "room_id").select("room_type_id", "room_id", F.explode(F.sequence("check_in", last)).alias("night"))
+    by_room = stays.groupBy("room_type_id", "night", "room_id").agg(F.count("*").alias("stays"))
+    by_type = by_room.groupBy("room_type_id", "night").agg(F.count("*").alias("occupied"), F.count_if(F.col("stays") > 1).alias("double_booked"))
+    types = typed.groupBy("room_type_id").agg(F.count("*").alias("rooms")).join(room_types.select("room_type_id", F.col("name").alias("room_type")), "room_type_id")
+    # The report has a row for every night and type, also where none of the type is occupied.
+    calendar = by_type.select("night").distinct().crossJoin(types)
+    filled = calendar.join(by_type, ["room_type_id", "night"], "left").fillna(0, ["occupied", "double_booked"])
+    return filled.select(
+        "night", "room_type_id", "room_type", "rooms", "occupied", "double_booked",
+        (F.lit(100.0) * F.col("occupied") / F.col("rooms")).alias("occupancy_pct"),
+    )

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import hash_rank_within, positions_within
+from quarry.operators.ordering import hash_rank_within, positions_within, with_global_index
+from quarry.session import ensure_checkpoint_dir
 
 SEED = 42
 STAGES = ("raw", "processed")
@@ -198,13 +199,15 @@ def balance_classes(images: DataFrame, protected: Sequence[str] = (PROTECTED_GRO
     few = cut.where(F.col("__prot") & (F.col("__p") < F.col("__m")))
     sampled = cut.where(~F.col("__prot") | (F.col("__p") >= F.col("__m")))
     sampled = sampled.where(F.col("__prot") | (F.col("__p") < F.col("__m")))
-    gsize = sampled.groupBy("label", "group").agg(F.count(F.lit(1)).alias("__s"))
-    sampled = sampled.join(gsize, ["label", "group"])
+    # Protected rows of a class are sampled together, whatever their groups.
+    sampled = sampled.withColumn("__grp", F.when(~F.col("__prot"), F.col("group")).otherwise(""))
+    gsize = sampled.groupBy("label", "__grp").agg(F.count(F.lit(1)).alias("__s"))
+    sampled = sampled.join(gsize, ["label", "__grp"])
     share = (F.col("__m") - F.col("__p")).cast("double") / F.col("__reg").cast("double")
     quota = F.when(F.col("__prot"), F.col("__m")).otherwise(
         F.least(F.col("__s"), F.greatest(F.lit(1), F.bround(F.col("__s") * share, 0).cast("long")))
     )
-    placed = positions_within(sampled.withColumn("__quota", quota), ["label", "group"], ["filepath"], pos_col="__pos", size_col=None)
+    placed = positions_within(sampled.withColumn("__quota", quota), ["label", "__grp"], ["filepath"], pos_col="__pos", size_col=None)
     placed = placed.withColumn("__kept", spaced_pick(F.col("__pos"), F.col("__s"), F.col("__quota")))
     kept_protected = placed.where(F.col("__prot") & F.col("__kept"))
 
@@ -273,14 +276,11 @@ def label_split_crosstab(manifest: DataFrame, splits: Sequence[str] = ("train",
 
 def group_breakdown(manifest: DataFrame) -> DataFrame:
     """Rows per (label, group, split) with scraped groups merged, numbered in report order."""
-    from pyspark.sql import Window
-
     grp = F.when(F.col("video_name").startswith("scraped_"), F.lit("scraped")).otherwise(F.col("video_name"))
     counts = manifest.groupBy("label", grp.alias("group"), "split").agg(F.count(F.lit(1)).alias("count"))
-    # One row per (label, group, split): a report table, ordered once.
-    w = Window.orderBy(F.desc("label"), "split", F.desc("count"), "group")
-    return counts.select(
-        F.row_number().over(w).cast("int").alias("ordinal"), "label", "group", "split", F.col("count").cast("bigint")
+    numbered = with_global_index(counts, [F.desc("label"), "split", F.desc("count"), "group"], col="ordinal")
+    return numbered.select(
+        F.col("ordinal").cast("int").alias("ordinal"), "label", "group", "split", F.col("count").cast("bigint")
     )
 
 
@@ -365,30 +365,53 @@ def sample_frames(frames: DataFrame, target: int = 300, stride: int | None = Non
 
 
 def select_new_items(candidates: DataFrame, existing: DataFrame, total: int = 1200) -> DataFrame:
-    """Pick search results per query, in query order, up to an equal quota of ``total // queries``.
+    """Pick search results per query, in the order of the queries' text, up to an equal quota of ``total // queries``.
 
-    ``candidates`` has query_no, query, position and item_id; ``existing`` has item_id. Items
-    already held, or taken by an earlier query, are skipped and use no quota. Queries are few (one
-    per search phrase), so they are taken in turn; each cut is a top-k by position, never a sort of
-    all candidates in one task.
+    ``candidates`` has query, position and item_id; ``existing`` has item_id. Items already held, or
+    taken by an earlier query, are skipped and use no quota. Queries are few (one per search
+    phrase), so they are taken in turn; each cut is a top-k by position, never a sort of all
+    candidates in one task. The picks of a query are checkpointed before the next one skips them.
     """
     from pyspark.sql import Window
 
-    queries = [r["query_no"] for r in candidates.select("query_no").distinct().orderBy("query_no").collect()]
-    if not queries:
-        return candidates.select("query", "item_id", "position").withColumn("rank", F.lit(None).cast("int")).limit(0)
-    quota = total // len(queries)
+    ensure_checkpoint_dir(candidates.sparkSession)
+    queries = [r["query"] for r in candidates.select("query").distinct().orderBy("query").collect()]
     taken = existing.select("item_id").distinct()
-    picked = []
-    for q in queries:
-        mine = candidates.where(F.col("query_no") == q)
-        first = mine.groupBy("query", "item_id").agg(F.min("position").alias("position"))
-        fresh = first.join(taken, "item_id", "left_anti").orderBy("position", "item_id").limit(quota)
+    picked = candidates.select("query", "item_id", "position", F.lit(None).cast("int").alias("rank")).limit(0)
+    for query in queries:
+        first = candidates.where(F.col("query") == query).groupBy("query", "item_id").agg(F.min("position").alias("position"))
+        skipped = taken.unionByName(picked.select("item_id"))
+        fresh = first.join(skipped, "item_id", "left_anti").orderBy("position", "item_id").limit(total // len(queries))
         # Only the quota's rows reach this window.
         ranked = fresh.withColumn("rank", F.row_number().over(Window.orderBy("position", "item_id")).cast("int"))
-        picked.append(ranked)
-        taken = taken.unionByName(ranked.select("item_id"))
-    out = picked[0]
-    for p in picked[1:]:
-        out = out.unionByName(p)
-    return out.select("query", "item_id", "position", "rank")
+        picked = picked.unionByName(ranked.select(*picked.columns)).coalesce(1).checkpoint()
+    return picked
+
+
+def extract_segments(frames: DataFrame, jobs: DataFrame, target: int = 300) -> DataFrame:
+    """Take every Nth frame inside given time segments of each video and route it to its class folder.
+
+    ``jobs`` has a row per video: frame_rate (N; null for the automatic one of ``sample_frames``), segments
+    (array of structs start and end, as seconds or HH:MM:SS, an end that is null being open; null or empty
+    for the whole video) and is_positive. Frames are counted from the segment's first one. Where segments
+    overlap, a frame belongs to the first that keeps it.
+    """
+    seconds = lambda text: F.aggregate(F.split(text, ":"), F.lit(0.0), lambda total, part: total * 60 + part.cast("double"))
+    bounds = F.transform("segments", lambda s: F.struct(seconds(s["start"]).alias("start"), seconds(s["end"]).alias("end")))
+    whole = F.expr("array(struct(double(null) AS start, double(null) AS end))")
+    jobs = jobs.select("video", "frame_rate", "is_positive", F.when(F.size("segments") > 0, bounds).otherwise(whole).alias("bounds"))
+    at = F.when(F.col("fps") > 0, F.col("frame_no") / F.col("fps"))
+    inside = lambda s: F.coalesce(s["start"] <= at, s["start"].isNull()) & F.coalesce(at < s["end"], s["end"].isNull())
+    numbers = F.filter(F.transform("bounds", lambda s, i: F.when(inside(s), i + 1)), lambda n: n.isNotNull())
+    rows = frames.select("frame_id", "video", "frame_no", "fps").join(jobs, "video").withColumn("within", numbers)
+
+    firsts = rows.select("video", "frame_no", F.explode("within").alias("segment")).groupBy("video", "segment").agg(F.min("frame_no").alias("first"))
+    firsts = firsts.groupBy("video").agg(F.map_from_entries(F.collect_list(F.struct("segment", "first"))).alias("firsts"))
+    sizes = frames.groupBy("video").agg(F.greatest(F.lit(1), F.ceil(F.count("*") / target)).alias("automatic"))
+    rows = rows.join(firsts, "video").join(sizes, "video").withColumn("stride", F.coalesce("frame_rate", "automatic"))
+    kept = F.filter("within", lambda n: (F.col("frame_no") - F.col("firsts")[n]) % F.col("stride") == 0)
+    name = F.regexp_replace(F.regexp_replace("video", r"^.*[/\\]", ""), r"(?<=.)\.[^.]*$", "")
+    return rows.withColumn("segment", F.get(kept, F.lit(0))).where("segment IS NOT NULL").select(
+        "frame_id", "video", "frame_no", F.col("segment").cast("int").alias("segment"), F.col("is_positive").cast("int").alias("label"),
+        F.concat(F.lit("data/raw/"), F.when(F.col("is_positive"), "positive/").otherwise("negative/"), name).alias("folder"),
+    )

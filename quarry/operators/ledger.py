@@ -278,6 +278,8 @@ def rate_limit(
 # ---------------------------------------------------------------- ledger
 
 
+#: Rows of the fold that open an account, or only keep its number from being given out.
+OPENED, RESERVED = 1, 2
 LEDGER_OUT = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("seq", T.LongType()),
@@ -308,6 +310,11 @@ class _Bank:
         if num is not None:
             self.held.add(num)
 
+    def reserve(self, account: str):
+        """Keep a number from being given out; its account is looked after elsewhere."""
+        if (num := _as_number(account)) is not None:
+            self.held.add(num)
+
     def close(self, account: str):
         del self.accounts[account]
         num = _as_number(account)
@@ -380,12 +387,15 @@ def _ledger_fold(late_check: bool):
 
         for b in batches:
             out = []
-            cols = [b[c].tolist() for c in ("bank", "__opening", "seq", "code", "account", "amount", "balance")]
-            for bk, opening, seq, code, account, amount, balance in zip(*cols):
-                if bk != name:
+            cols = [b[c].tolist() for c in ("bank", "__lane", "__opening", "seq", "code", "account", "amount", "balance")]
+            for bk, lane, opening, seq, code, account, amount, balance in zip(*cols):
+                if (bk, lane) != name:
                     if bank is not None:
-                        out.extend(final(name, bank))
-                    name, bank = bk, _Bank()
+                        out.extend(final(name[0], bank))
+                    name, bank = (bk, lane), _Bank()
+                if opening == RESERVED:
+                    bank.reserve(account)
+                    continue
                 if opening:
                     if balance is None:
                         bank.last_seq[account] = int(seq)
@@ -397,7 +407,7 @@ def _ledger_fold(late_check: bool):
                 out.append(("command", int(seq), bk, acct, code, outcome, reason, bal, None))
             yield pd.DataFrame(out, columns=LEDGER_OUT.fieldNames())
         if bank is not None:
-            yield pd.DataFrame(final(name, bank), columns=LEDGER_OUT.fieldNames())
+            yield pd.DataFrame(final(name[0], bank), columns=LEDGER_OUT.fieldNames())
 
     return fold
 
@@ -415,20 +425,30 @@ def run_ledger(
     ``opening`` (bank, account, balance[, last_seq]) is the state before the first command. Returns
     one 'command' row per command (outcome, reason, balance after) and one 'final' row per
     account open at the end; 'closed' rows keep the last seq of accounts closed since.
+
+    Opening an account takes the lowest free number of its bank, so it depends on all earlier openings and
+    closings there. An account that is open from the start and that no command asks to close depends on
+    nothing but its own commands: it is a fold of its own, and its bank only knows its number as taken.
     """
+    closing = commands.where(F.col("code") == "AR").select("bank", "account").distinct()
+    steady = opening.where("balance IS NOT NULL").join(closing, ["bank", "account"], "left_anti").select("bank", "account")
+    steady = steady.distinct().withColumn("__lane", F.col("account"))
+    in_lanes = lambda rows: rows.join(steady, ["bank", "account"], "left").withColumn("__lane", F.coalesce("__lane", F.lit("")))
     open_rows = opening.select(
         "bank", "account", F.col("balance").cast(MONEY).alias("balance"),
         F.coalesce(F.col("last_seq") if "last_seq" in opening.columns else F.lit(None), F.lit(-1)).cast("long").alias("seq"),
         F.lit(None).cast("string").alias("code"), F.lit(None).cast(MONEY).alias("amount"),
-        F.lit(True).alias("__opening"),
+        F.lit(OPENED).alias("__opening"),
     )
+    reserved = open_rows.join(steady, ["bank", "account"], "left_semi").withColumns({"__opening": F.lit(RESERVED), "__lane": F.lit("")})
     cmd_rows = commands.select(
         "bank", "account", F.lit(None).cast(MONEY).alias("balance"), F.col("seq").cast("long"), "code",
-        F.col("amount").cast(MONEY), F.lit(False).alias("__opening"),
+        F.col("amount").cast(MONEY), F.lit(0).alias("__opening"),
     )
     n = partitions or int(commands.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = open_rows.unionByName(cmd_rows).repartition(n, "bank").sortWithinPartitions(
-        "bank", F.col("__opening").desc(), "seq"
+    rows = in_lanes(open_rows.unionByName(cmd_rows)).unionByName(reserved)
+    ordered = rows.repartition(n, "bank", "__lane").sortWithinPartitions(
+        "bank", "__lane", F.col("__opening").desc(), "seq"
     )
     return ordered.mapInPandas(_ledger_fold(late_check), LEDGER_OUT)
 
@@ -481,6 +501,26 @@ def replay(log: DataFrame, snapshot: DataFrame, late_check: bool = False) -> dic
     return {"requests": requests, "admitted": admitted, "parsed": parsed, "commands": outcomes, "final": final}
 
 
+def account_statements(opening: DataFrame, chain: dict[str, DataFrame]) -> DataFrame:
+    """Opening balance, deposits, withdrawals, refused commands and closing balance of every account that was ever open.
+
+    ``chain`` is the result of ``replay`` from the accounts ``opening``. The closing balance is null for an
+    account that is closed at the end; a number given out again is still the same account.
+    """
+    keys = ["bank", "account"]
+    done = chain["commands"].where("account IS NOT NULL").join(chain["parsed"].select("seq", "amount"), "seq")
+    ok = F.col("outcome") == "ok"
+    total = lambda code: F.sum(F.when(ok & (F.col("code") == code), F.col("amount"))).cast(MONEY)
+    moved = done.groupBy(keys).agg(
+        total("AD").alias("deposits"), total("AW").alias("withdrawals"), F.count_if(F.col("outcome") == "refused").alias("refused"),
+        F.bool_or(ok & (F.col("code") == "AC")).alias("opened"),
+    )
+    rows = opening.select(*keys, F.col("balance").alias("opening")).join(moved, keys, "full").where("opening IS NOT NULL OR opened")
+    rows = rows.join(chain["final"].select(*keys, F.col("balance").alias("closing")), keys, "left")
+    zero = lambda c: F.coalesce(c, F.lit(0).cast(MONEY)).alias(c)
+    return rows.select(*keys, *map(zero, ["opening", "deposits", "withdrawals"]), F.coalesce("refused", F.lit(0)).alias("refused"), "closing")
+
+
 def node_outcomes(log: DataFrame, chain: dict[str, DataFrame]) -> DataFrame:
     """One row per distinct seq: status, reason and success of the bank node's handling."""
     distinct = distinct_commands(log)

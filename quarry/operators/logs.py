@@ -241,6 +241,69 @@ def _summary_aggs():
     ]
 
 
+def parsed_summary(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The summary of parsed events that are fit to store, before they have ids: one pass, without numbering them.
+
+    unique_messages counts the templates of their messages, which are the rows that a dictionary gets.
+    """
+    templates = F.count_distinct(F.when(F.col("msg").isNotNull(), LT.template_text(F.col("msg")))).alias("unique_messages")
+    return events.groupBy(*by).agg(*_summary_aggs(), templates).select(
+        *by, "error_count", "warning_count", "timeline_count", "unique_messages", "latency_count", "latency_average"
+    )
+
+
+def newest_parsed(events: DataFrame, n: int = 1000) -> DataFrame:
+    """The ``n`` newest of parsed events that are fit to store, with the ids that numbering all of them would give."""
+    newest = [F.desc(c) for c in EVENT_ORDER]
+    top = events.orderBy(*newest).limit(n)
+    # Only n rows reach this window.
+    top = top.withColumn("rank", F.row_number().over(Window.orderBy(*newest)))
+    total = events.agg(F.count(F.lit(1)).alias("total"))
+    text = lambda f: F.when(F.col("msg").isNotNull(), f(F.col("msg")))
+    return _attach(top, total).select(
+        (F.col("total") + 1 - F.col("rank")).alias("event_id"), "time", "event",
+        text(LT.template_text).alias("template"), text(LT.template_values).alias("msg_values"), "value",
+    )
+
+
+def message_trends(events: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Daily events of every message, those of the day before, and whether it is new that day."""
+    daily = events.where("msg_id IS NOT NULL").groupBy("msg_id", "event_date").agg(
+        F.count("*").alias("events"), F.count_distinct("source").alias("sources")
+    )
+    # One row per message and day: the window runs over the days of a message.
+    days = Window.partitionBy("msg_id").orderBy("event_date")
+    yesterday = F.lag("event_date").over(days) == F.date_sub("event_date", 1)
+    daily = daily.withColumns({
+        "previous": F.when(yesterday, F.lag("events").over(days)).otherwise(0), "is_new": F.row_number().over(days) == 1,
+    })
+    return daily.join(dictionary.select("msg_id", "template"), "msg_id").select(
+        "template", "event_date", "events", "sources", "previous", "is_new"
+    )
+
+
+def daily_counts(events: DataFrame) -> DataFrame:
+    """Stored events per day and name, with their distinct messages and the sum of their values."""
+    return events.groupBy("event_date", "event").agg(
+        F.count("*").alias("events"), F.count_distinct("msg_id").alias("messages"), F.sum("value").cast("decimal(38,2)").alias("value_sum")
+    )
+
+
+def file_report(files: DataFrame, lines: DataFrame, events: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """What was read from each file, stored and refused; files without lines show zeros."""
+    read = lines.groupBy("source").agg(
+        F.count("*").alias("lines"), F.count_if(F.coalesce(LT.strip_ws(F.col("line")), F.lit("")) == "").alias("blank_lines")
+    )
+    stored = events.groupBy("source").agg(
+        F.count("*").alias("events"), F.count_if(F.col("event") == "error").alias("errors"), F.count_if(F.col("event") == "warning").alias("warnings"),
+        F.min("time").alias("first_time"), F.max("time").alias("last_time"),
+    )
+    refused = quarantine.groupBy("source").agg(F.count("*").alias("quarantined"))
+    rows = files.join(read, "source", "left").join(stored, "source", "left").join(refused, "source", "left")
+    counts = ["lines", "blank_lines", "events", "quarantined", "errors", "warnings"]
+    return rows.fillna(0, counts).select("source", *counts, "first_time", "last_time")
+
+
 def event_summary(events: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One row of dashboard counts; unique_messages counts dictionary rows, used or not."""
     counts = events.agg(*_summary_aggs())

@@ -331,3 +331,42 @@ SELECT count_if(reason IS NOT NULL) = 0 AS accepted, count(*)::BIGINT AS rows,
        (CASE WHEN count_if(reason IS NOT NULL) = 0 THEN count(*) ELSE 0 END)::BIGINT AS imported
 FROM r
 """
+
+
+def merge_duplicate_guests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge guests registered several times; publish the new guests and bookings together."""
+    t = Tables(spark, tables_dir)
+    root = S.new_snapshot(spark, "guest-merge")
+    S.publish(spark, root, B.merge_duplicate_guests(t.guests, t.bookings))
+    return spark.read.parquet(f"{root}/merged")
+
+
+_PERSON_SQL = ", ".join(f"lower(regexp_replace({c}, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) AS {c}" for c in ("first_name", "last_name", "email"))
+MERGE_DUPLICATE_GUESTS_SQL = f"""
+WITH p AS (SELECT guest_id, {_PERSON_SQL} FROM guests),
+k AS (SELECT guest_id, min(guest_id) OVER (PARTITION BY first_name, last_name, email) AS kept_id
+      FROM p WHERE first_name <> '' AND last_name <> '' AND email <> '')
+SELECT guest_id, kept_id, (SELECT count(*) FROM bookings b WHERE b.guest_id = k.guest_id)::BIGINT AS bookings
+FROM k WHERE guest_id <> kept_id
+"""
+
+
+def nightly_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How full each room type is, night by night."""
+    t = Tables(spark, tables_dir)
+    return B.nightly_occupancy(t.rooms, t.room_types, t.bookings)
+
+
+NIGHTLY_OCCUPANCY_SQL = """
+WITH r AS (SELECT room_id, room_type_id, name FROM rooms JOIN room_types USING (room_type_id)),
+s AS (SELECT booking_id, room_id, room_type_id,
+             unnest(generate_series(check_in, greatest(check_in, check_out - 1), INTERVAL 1 DAY))::DATE AS night
+      FROM bookings JOIN r USING (room_id)),
+n AS (SELECT night, room_type_id, room_id, count(*) AS stays FROM s GROUP BY ALL),
+t AS (SELECT room_type_id, name, count(*) AS rooms FROM r GROUP BY ALL)
+SELECT d.night, t.room_type_id, t.name AS room_type, t.rooms, count(n.room_id) AS occupied,
+       count_if(n.stays > 1)::BIGINT AS double_booked, 100.0::DOUBLE * count(n.room_id) / t.rooms AS occupancy_pct
+FROM (SELECT DISTINCT night FROM n) d CROSS JOIN t
+LEFT JOIN n ON n.night = d.night AND n.room_type_id = t.room_type_id
+GROUP BY d.night, t.room_type_id, t.name, t.rooms
+"""

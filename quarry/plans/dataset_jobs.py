@@ -104,6 +104,12 @@ def group_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.group_split(balance_classes(spark, tables_dir))
 
 
+def select_new_items(spark: SparkSession, tables_dir: str, total: int = 1200) -> DataFrame:
+    """New photos to fetch for each search; a result without a picture can't be fetched and uses no quota."""
+    t = Tables(spark, tables_dir)
+    return D.select_new_items(t.photo_results.where("url IS NOT NULL"), t.held_items, total)
+
+
 def manifest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The manifest as computed (not written): filepath, label, video_name, split.
 

@@ -125,6 +125,12 @@ def open_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every account received, paid and holds after the whole command log."""
+    opening = L.opening_accounts(Tables(spark, tables_dir).bank_accounts)
+    return L.account_statements(opening, _chain(spark, tables_dir))
+
+
 def final_bank_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     final = _chain(spark, tables_dir)["final"]
     return final.groupBy("bank").agg(

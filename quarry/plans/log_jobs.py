@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarry.operators import logs as L
 from quarry.session import job_dir
 from quarry.sources import eventstore as ES
+from quarry.sources.logfiles import read_log_folder
 from quarry.sources.tables import read_table
 
 TRACKED_VARIABLES = ["latency", "processed", "status"]
@@ -75,14 +76,29 @@ def log_ingest_batch(spark, tables_dir, store_dir: str | None = None):
     return ES.read_events(store)
 
 
+def _fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parsed events that the batch ingest stores, without ids."""
+    return L.split_quarantine(L.parse_events(clean(spark, tables_dir)))[0]
+
+
+def log_folder_report(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """Ingest a folder of log text files into an event store and report per file; a second run adds nothing."""
+    files, lines = read_log_folder(spark, folder)
+    store = ES.event_store(spark, store_dir or job_dir(spark, "log-store"))
+    ES.append_lines(store, L.clean_lines(lines))
+    return L.file_report(files, lines, ES.read_events(store), store.read("quarantine"))
+
+
+def message_trends(spark, tables_dir):
+    return L.message_trends(*stored(spark, tables_dir))
+
+
 def event_summary(spark, tables_dir):
-    events, dictionary = stored(spark, tables_dir)
-    return L.event_summary(events, dictionary)
+    return L.parsed_summary(_fit(spark, tables_dir))
 
 
 def event_summary_by_source(spark, tables_dir):
-    events, _ = stored(spark, tables_dir)
-    return L.event_summary_by_source(events)
+    return L.parsed_summary(_fit(spark, tables_dir), ["source"])
 
 
 def timeline_with_messages(spark, tables_dir):
@@ -103,7 +119,7 @@ def timeline_page(spark, tables_dir, page=3, per_page=50, event_type="warning"):
 
 
 def latest_events(spark, tables_dir, n=1000):
-    return L.latest_events(*stored(spark, tables_dir), n=n)
+    return L.newest_parsed(_fit(spark, tables_dir), n)
 
 
 def metric_series(spark, tables_dir, metric="latency", limit=500):

@@ -65,10 +65,10 @@ def read_json_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
 EVENT_DOC = "array<struct<time:string,event:string,msg_id:int,msg_values:string,value:string>>"
 
 
-def load_event_json(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed events from documents (column ``value``) that each hold one JSON array of events.
+def event_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed events, each with its ``document`` (a hash of its text), from documents that each hold one JSON array of events.
 
-    Returns (events, rejected documents). A value given as a number or a string becomes
+    Documents are the column ``value``. Returns (events, rejected documents). A value given as a number or a string becomes
     decimal(18,2), null when absent, empty or not a number; message values are decoded from the
     JSON text they are stored in, keeping leading zeros.
     """
@@ -76,9 +76,10 @@ def load_event_json(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     is_array = F.btrim(F.col("value")).startswith("[")
     parsed = docs.withColumn("__arr", F.when(is_array, F.from_json("value", EVENT_DOC)))
     rejected = parsed.where(F.col("__arr").isNull()).select("value")
-    events = parsed.where(F.col("__arr").isNotNull()).select(F.inline("__arr"))
+    events = parsed.where(F.col("__arr").isNotNull()).select(F.sha2("value", 256).alias("document"), F.inline("__arr"))
     return (
         events.select(
+            "document",
             F.col("time").try_cast("timestamp_ntz").alias("time"),
             "event",
             F.col("msg_id").cast("int").alias("msg_id"),
@@ -87,3 +88,9 @@ def load_event_json(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         ),
         rejected,
     )
+
+
+def load_event_json(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events of ``event_documents`` alone, and the rejected documents."""
+    events, rejected = event_documents(docs)
+    return events.drop("document"), rejected

@@ -86,6 +86,20 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("length", T.LongType()),
         T.StructField("modification_time", T.TimestampNTZType()),
     ]),
+    "image_contents": T.StructType([
+        T.StructField("path", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+    ]),
+    "photo_results": T.StructType([
+        T.StructField("query", T.StringType()),
+        T.StructField("position", T.LongType()),
+        T.StructField("item_id", T.LongType()),
+        T.StructField("url", T.StringType()),
+    ]),
+    "held_items": T.StructType([
+        T.StructField("item_id", T.LongType()),
+        T.StructField("saved_at", T.TimestampNTZType()),
+    ]),
     "frames": T.StructType([
         T.StructField("frame_id", T.LongType()),
         T.StructField("video", T.StringType()),

@@ -27,6 +27,8 @@ SQL_JOBS = [
     ("guest_cascade_delete", J.GUEST_CASCADE_DELETE_SQL),
     ("room_restrict_delete", J.ROOM_RESTRICT_DELETE_SQL),
     ("guest_import", J.GUEST_IMPORT_SQL),
+    ("merge_duplicate_guests", J.MERGE_DUPLICATE_GUESTS_SQL),
+    ("nightly_occupancy", J.NIGHTLY_OCCUPANCY_SQL),
 ]
 
 

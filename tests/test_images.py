@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import struct
 import sys
+import zlib
 
 import numpy as np
 import pytest
@@ -10,6 +12,8 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from quarry.operators import images as I
+from quarry.plans import dataset_jobs
+from quarry.plans import image_jobs as J
 
 # The detectors and models below run in Python workers, which cannot import this test module.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -124,11 +128,50 @@ def test_prepare_images_reasons(spark):
 def test_score_crops_batches_through_model(spark):
     img = np.full((10, 10, 3), 255, np.uint8)
     df = _image_df(spark, [(1, img), (0, None)]).select(
-        "image_id", "image", F.lit(0).alias("x_min"), F.lit(0).alias("y_min"), F.lit(5).alias("x_max"), F.lit(5).alias("y_max")
+        "image_id", "image",
+        F.expr("array(named_struct('x_min', 0, 'y_min', 0, 'x_max', 5, 'y_max', 5), named_struct('x_min', 3, 'y_min', 0, 'x_max', 3, 'y_max', 5))").alias("crops"),
     )
 
     def mean_model():
         return lambda batch: batch.mean(axis=(1, 2, 3))
 
-    got = {r.image_id: r.probability for r in I.score_crops(df, mean_model, size=4).collect()}
-    assert got[0] == pytest.approx(1.0) and got[1] is None
+    got = {(r.image_id, r.x_min): r.probability for r in I.score_crops(df, mean_model, size=4).collect()}
+    assert got == {(0, 0): pytest.approx(1.0), (0, 3): None, (1, 0): None, (1, 3): None}
+
+
+def _png(kind: int, width: int, height: int, rows: bytes, *more: tuple[bytes, bytes]) -> bytes:
+    chunk = lambda name, body: struct.pack(">I", len(body)) + name + body + struct.pack(">I", zlib.crc32(name + body))
+    head = struct.pack(">IIBBBBB", width, height, 8, kind, 0, 0, 0)
+    parts = [(b"IHDR", head), *more, (b"IDAT", zlib.compress(rows)), (b"IEND", b"")]
+    return I.PNG + b"".join(chunk(*part) for part in parts)
+
+
+def test_png_rows_by_each_filter():
+    rgb = np.random.default_rng(1).integers(0, 256, (5, 6, 3))
+    padded = np.zeros((6, 7, 3), int)
+    padded[1:, 1:] = rgb
+    left, up, corner = padded[1:, :-1], padded[:-1, 1:], padded[:-1, :-1]
+    guess = left + up - corner
+    apart = [abs(guess - v) for v in (left, up, corner)]
+    paeth = np.where((apart[0] <= apart[1]) & (apart[0] <= apart[2]), left, np.where(apart[1] <= apart[2], up, corner))
+    told = [0 * rgb, left, up, (left + up) // 2, paeth]
+    rows = b"".join(bytes([k]) + ((rgb[k] - told[k][k]) % 256).astype(np.uint8).tobytes() for k in range(5))
+    assert (I.decode_png(_png(2, 6, 5, rows)) == rgb[..., ::-1]).all()
+    assert I.decode_png(_png(2, 6, 5, rows)[:60]) is None
+
+
+def test_png_palettes_and_broken_files_as_images(spark):
+    palette = bytes([255, 0, 0, 0, 0, 9])
+    good = _png(3, 2, 1, bytes([0, 0, 1]), (b"PLTE", palette))
+    df = spark.createDataFrame([(1, good), (2, b""), (3, None), (4, b"no picture")], "k int, content binary")
+    got = {r.k: r.image for r in df.select("k", I.png_image(F.col("content")).alias("image")).collect()}
+    assert [(got[k].height, got[k].width) for k in (1, 2, 3, 4)] == [(1, 2), (-1, -1), (-1, -1), (-1, -1)]
+    assert I.to_array(*got[1]).tolist() == [[[0, 0, 255], [9, 0, 0]]]
+
+
+def test_image_jobs_cover_their_rows(spark, sf001):
+    blur = J.blur_scores(spark, sf001)
+    assert blur.count() > 0 and blur.where(F.col("blurry") != (F.col("blur") < 10)).count() == 0
+    digests = [{r.filepath: r.digest for r in J.augment_images(spark, sf001).collect()} for _ in range(2)]
+    assert digests[0] == digests[1] and any(digests[0].values())
+    assert J.export_dataset(spark, sf001).count() == dataset_jobs.manifest_rows(spark, sf001).count()
