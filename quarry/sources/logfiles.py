@@ -18,7 +18,7 @@ def read_log_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     root = unquote(urlsplit(folder).path).rstrip("/") + "/"
     text = spark.read.option("recursiveFileLookup", True).text(folder)
     names = [(unquote(name).partition(root)[2],) for name in text.inputFiles()]
-    path = F.col("_metadata.file_path")
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     lines = text.select(
         F.substring(path, F.instr(path, root) + len(root), F.length(path)).alias("source"),
         F.col("_metadata.file_block_start").alias("block"),
