@@ -365,7 +365,7 @@ s AS (SELECT booking_id, room_id, room_type_id,
 n AS (SELECT night, room_type_id, room_id, count(*) AS stays FROM s GROUP BY ALL),
 t AS (SELECT room_type_id, name, count(*) AS rooms FROM r GROUP BY ALL)
 SELECT d.night, t.room_type_id, t.name AS room_type, t.rooms, count(n.room_id) AS occupied,
-       count_if(n.stays > 1)::BIGINT AS double_booked, 100.0::DOUBLE * count(n.room_id) / t.rooms AS occupancy_pct
+       count(*) FILTER (WHERE n.stays > 1) AS double_booked, 100.0::DOUBLE * count(n.room_id) / t.rooms AS occupancy_pct
 FROM (SELECT DISTINCT night FROM n) d CROSS JOIN t
 LEFT JOIN n ON n.night = d.night AND n.room_type_id = t.room_type_id
 GROUP BY d.night, t.room_type_id, t.name, t.rooms
