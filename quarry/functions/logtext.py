@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space as Python's str.strip() sees it: Unicode white space plus the
-# four information separators U+001C..U+001F.
-STRIP_RE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
 # A metric: word boundary, ASCII name, '=', a run of decimal digits of any script, word boundary.
 METRIC_RE = r"(?U)\b([a-zA-Z_][a-zA-Z0-9_]*)=(\d+)\b"
 # Names that are never metrics (compared upper-cased).
@@ -32,8 +29,7 @@ _ISO_RE = (
     r"(?:T([0-9]{2}:[0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?$"
 )
 
-
-# The same characters listed one by one, for a linear-time trim.
+# White space as Python's str.strip() sees it: that of Unicode and the four information separators.
 WHITE_SPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace() or 0x1C <= c <= 0x1F)
 
 

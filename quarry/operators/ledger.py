@@ -20,12 +20,13 @@ from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.ordering import with_running_totals
+from quarry.session import ensure_checkpoint_dir
 
 DEFAULT_PORT = 65525
 MAX_LINE = 1024
@@ -485,13 +486,12 @@ def replay(log: DataFrame, snapshot: DataFrame, late_check: bool = False) -> dic
     distinct = distinct_commands(log)
     requests = distinct.where(is_request(F.col("line")))
     # Both folds feed several branches (ledger, outcomes, final state), so their outputs are
-    # persisted rather than folded again per branch; lost blocks are folded again from lineage.
-    admitted = rate_limit(requests).persist(StorageLevel.MEMORY_AND_DISK)
+    # checkpointed rather than folded again per branch.
+    ensure_checkpoint_dir(log.sparkSession)
+    admitted = rate_limit(requests).checkpoint()
     parsed = parse_commands(requests)
     cmds = ledger_commands(distinct, parsed, admitted)
-    folded = run_ledger(cmds.where(~F.col("unreachable")), opening_accounts(snapshot), late_check).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    folded = run_ledger(cmds.where(~F.col("unreachable")), opening_accounts(snapshot), late_check).checkpoint()
     unreachable = cmds.where("unreachable").select(
         "seq", "bank", "account", "code", F.lit("unreachable").alias("outcome"), F.lit(None).cast("string").alias("reason"),
         F.lit(None).cast(MONEY).alias("balance"),

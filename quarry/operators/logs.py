@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import logtext as LT
 from quarry.operators.ordering import with_block_index
+from quarry.session import ensure_checkpoint_dir
 
 EVENT_ORDER = ("source", "line_no", "position")
 DEFAULT_PAGE_SIZE = 30
@@ -189,10 +189,10 @@ def ingest_events(lines: DataFrame, variables: Sequence[str] | None = None) -> t
     """Parse clean lines into (stored events, template dictionary, quarantine), with no prior state.
 
     The parsed events feed the numbering, the dictionary and the quarantine, so they are
-    persisted (memory, spilling to disk) instead of being parsed once per branch. The lineage is
-    kept: blocks lost with an executor are parsed again, with the same result.
+    checkpointed instead of being parsed once per branch.
     """
-    events = parse_events(lines, variables).persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(lines.sparkSession)
+    events = parse_events(lines, variables).checkpoint()
     good, bad = split_quarantine(events)
     # The dictionary depends only on the order of first occurrence, not on event ids, so it is
     # built from the same parsed rows as the numbering, not from the numbered events.
@@ -223,10 +223,6 @@ def _attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
     ).drop("__q_one")
 
 
-def _mean2(col: str) -> F.Column:
-    return F.coalesce(F.round(F.avg(col), 2).cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)"))
-
-
 def _summary_aggs():
     is_latency = (F.col("event") == "latency") & F.col("value").isNotNull()
     return [
@@ -266,6 +262,21 @@ def newest_parsed(events: DataFrame, n: int = 1000) -> DataFrame:
     )
 
 
+def newest_matching(events: DataFrame, condition: Column, n: int, skip: int = 0) -> DataFrame:
+    """The ``n`` newest of parsed events that meet a condition, after the ``skip`` newest of them.
+
+    ``events`` are fit to store. Each gets the event_id that numbering all of them would give, its template
+    and the values taken from its message.
+    """
+    ensure_checkpoint_dir(events.sparkSession)
+    newest = events.where(condition).select(*EVENT_ORDER).orderBy(*[F.desc(c) for c in EVENT_ORDER]).offset(skip).limit(n)
+    found = with_block_index(events, "source", "line_no", ["position"], col="event_id", only=newest.checkpoint())
+    text = lambda f: F.when(F.col("msg").isNotNull(), f(F.col("msg")))
+    return found.select(
+        "event_id", "time", "event", text(LT.template_text).alias("template"), text(LT.template_values).alias("msg_values"), "value"
+    )
+
+
 def message_trends(events: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Daily events of every message, those of the day before, and whether it is new that day."""
     daily = events.where("msg_id IS NOT NULL").groupBy("msg_id", "event_date").agg(
@@ -355,14 +366,26 @@ def timeline_page(
     page, per_page = page_bounds(page, per_page)
     matching = events if event_type is None else events.where(F.col("event_key") == event_type.lower())
     rows = matching.orderBy(F.desc("event_id")).offset((page - 1) * per_page).limit(per_page)
+    return _with_total(with_templates(rows, dictionary), matching, per_page)
+
+
+def _with_total(rows: DataFrame, matching: DataFrame, per_page: int) -> DataFrame:
     total = matching.agg(F.count(F.lit(1)).alias("total_count")).withColumn(
         "page_count", F.greatest(F.lit(1).cast("long"), F.ceil(F.col("total_count") / F.lit(per_page)).cast("long"))
     )
-    return _attach(with_templates(rows, dictionary), total).select(
+    return _attach(rows, total).select(
         "event_id", "time", "event", "template", "msg_values", "value", "total_count", "page_count"
     )
 
 
+def parsed_page(events: DataFrame, page: int = 1, per_page: int = DEFAULT_PAGE_SIZE, event_type: str | None = None) -> DataFrame:
+    """The page that ``timeline_page`` gives, from parsed events that are fit to store."""
+    page, per_page = page_bounds(page, per_page)
+    matching = F.lit(True) if event_type is None else F.lower("event") == event_type.lower()
+    rows = newest_matching(events, matching, per_page, (page - 1) * per_page)
+    return _with_total(rows, events.where(matching), per_page)
+
+
 def latest_events(events: DataFrame, dictionary: DataFrame, n: int = 1000) -> DataFrame:
     """The n newest stored events (highest event_id) with their templates."""
     top = events.orderBy(F.desc("event_id")).limit(n)
@@ -407,6 +430,19 @@ def message_series(
     return pts.orderBy(F.desc("event_id")).limit(series_limit(limit)).select("event_id", "time", F.col("v").alias("value"))
 
 
+def parsed_metric_series(events: DataFrame, metric: str = "latency", limit: int = DEFAULT_SERIES_LIMIT) -> DataFrame:
+    """The series that ``metric_series`` gives for the name of a metric, from parsed events that are fit to store."""
+    points = (F.lower("event") == metric.lower()) & F.col("value").isNotNull()
+    return newest_matching(events, points, series_limit(limit)).select("event_id", "time", "value")
+
+
+def parsed_message_series(events: DataFrame, template: str, limit: int = DEFAULT_SERIES_LIMIT) -> DataFrame:
+    """The series that ``message_series`` gives, from parsed events that are fit to store."""
+    points = (LT.template_text(F.col("msg")) == template) & first_value(LT.template_values(F.col("msg"))).isNotNull()
+    found = newest_matching(events, points, series_limit(limit))
+    return found.select("event_id", "time", first_value(F.col("msg_values")).alias("value"))
+
+
 def all_message_series(events: DataFrame, limit: int = 50) -> DataFrame:
     """The latest ``limit`` numeric points of every template.
 

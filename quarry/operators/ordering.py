@@ -183,6 +183,7 @@ def with_block_index(
     col: str = "row_id",
     start: int = 1,
     block_bits: int = 20,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Number rows start, start+1, ... in the order (group_col, num_col, *tie_cols), which must be unique.
 
@@ -191,6 +192,9 @@ def with_block_index(
     window, and the row counts of all earlier blocks are added. The offset table has one row per
     block, so it stays small at any scale, and a group holding a third of all rows is spread over
     many blocks. No checkpoint is needed: the numbering is a pure function of the data.
+
+    ``only`` names a few wanted rows by the order's columns. They get the numbers that they have among
+    all rows, and only the blocks that they lie in are shuffled and sorted.
     """
     blk = "__q_blk"
     keyed = df.withColumn(blk, F.shiftright(F.col(num_col).cast("long"), block_bits))
@@ -201,8 +205,13 @@ def with_block_index(
         F.col(group_col).alias("__q_g"), F.col(blk).alias("__q_b"),
         F.coalesce(F.sum("__q_n").over(before), F.lit(0)).alias("__q_off"),
     )
+    if only is not None:
+        blocks = only.select(group_col, F.shiftright(F.col(num_col).cast("long"), block_bits).alias(blk)).distinct()
+        keyed = keyed.join(blocks, [group_col, blk], "left_semi")
     local = F.row_number().over(Window.partitionBy(group_col, blk).orderBy(num_col, *tie_cols))
     numbered = keyed.withColumn("__q_local", local)
+    if only is not None:
+        numbered = numbered.join(only, [group_col, num_col, *tie_cols], "left_semi")
     joined = numbered.join(
         offsets, (numbered[group_col].eqNullSafe(offsets["__q_g"])) & (numbered[blk] == offsets["__q_b"])
     )

@@ -7,7 +7,6 @@ DuckDB over the same tables, what the matching job returns.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +14,7 @@ from pyspark.sql import types as T
 from quarry.functions import geometry as G
 from quarry.operators import datasets as D
 from quarry.operators import evaluation as E
-from quarry.session import job_dir
+from quarry.session import ensure_checkpoint_dir, job_dir
 from quarry.sources.tables import Tables
 
 THRESHOLD = 0.5
@@ -113,9 +112,10 @@ def select_new_items(spark: SparkSession, tables_dir: str, total: int = 1200) ->
 def manifest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The manifest as computed (not written): filepath, label, video_name, split.
 
-    The reports read it several times, so it is persisted (one small row per kept image).
+    The reports read it several times, so it is checkpointed (one small row per kept image).
     """
-    return D.to_manifest(group_split(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(spark)
+    return D.to_manifest(group_split(spark, tables_dir)).checkpoint()
 
 
 def build_manifest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -201,9 +201,8 @@ SELECT frame_id, video, frame_no, stride FROM f WHERE (frame_no - first) % strid
 
 
 def spaced_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.spaced_sample(frames(spark, tables_dir), ["video"], ["frame_no", "frame_id"], 10).select(
-        "video", "frame_no", "frame_id"
-    )
+    keys = frames(spark, tables_dir).select("video", "frame_no", "frame_id")
+    return D.spaced_sample(keys, ["video"], ["frame_no", "frame_id"], 10)
 
 
 SPACED_SAMPLE_SQL = """

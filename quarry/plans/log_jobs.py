@@ -115,7 +115,7 @@ def latency_metrics(spark, tables_dir):
 
 
 def timeline_page(spark, tables_dir, page=3, per_page=50, event_type="warning"):
-    return L.timeline_page(*stored(spark, tables_dir), page=page, per_page=per_page, event_type=event_type)
+    return L.parsed_page(_fit(spark, tables_dir), page, per_page, event_type)
 
 
 def latest_events(spark, tables_dir, n=1000):
@@ -123,11 +123,13 @@ def latest_events(spark, tables_dir, n=1000):
 
 
 def metric_series(spark, tables_dir, metric="latency", limit=500):
-    return L.metric_series(*stored(spark, tables_dir), metric=metric, limit=limit)
+    if metric.startswith("msg_"):  # it may name a message by its id, which only the dictionary knows
+        return L.metric_series(*stored(spark, tables_dir), metric=metric, limit=limit)
+    return L.parsed_metric_series(_fit(spark, tables_dir), metric, limit)
 
 
 def message_series(spark, tables_dir, template=CPU_TEMPLATE, limit=500):
-    return L.message_series(*stored(spark, tables_dir), template=template, limit=limit)
+    return L.parsed_message_series(_fit(spark, tables_dir), template, limit)
 
 
 def all_message_series(spark, tables_dir, limit=50):

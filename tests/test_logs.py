@@ -191,3 +191,20 @@ def test_ingest_rerun_and_empty_input_append_nothing(spark, sf001):
     empty = ES.append_lines(store, lines.limit(0))
     assert empty["appended"] == 0
     assert ES.read_events(store).count() == first["appended"]
+
+
+def test_pages_and_series_of_parsed_events_equal_those_of_stored_events(spark, sf001):
+    events, dictionary = J.stored(spark, sf001)
+    text = dictionary.where("template LIKE '%{num}%'").orderBy("msg_id").first().template
+    pairs = [
+        (J.timeline_page(spark, sf001, 2, 7, "Warning"), L.timeline_page(events, dictionary, 2, 7, "Warning")),
+        (J.timeline_page(spark, sf001, 1, 5, None), L.timeline_page(events, dictionary, 1, 5)),
+        (J.timeline_page(spark, sf001, 1, 5, "no such event"), L.timeline_page(events, dictionary, 1, 5, "no such event")),
+        (J.metric_series(spark, sf001, "LATENCY", 20), L.metric_series(events, dictionary, "latency", 20)),
+        (J.metric_series(spark, sf001, "msg_1", 20), L.message_series_by_id(events, 1, 20)),
+        (J.message_series(spark, sf001, text, 20), L.message_series(events, dictionary, text, 20)),
+    ]
+    for found, expected in pairs:
+        assert found.columns == expected.columns
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+    assert pairs[0][0].count() == 7 and pairs[2][0].count() == 0 and pairs[5][0].count() > 0
