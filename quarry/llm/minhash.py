@@ -126,20 +126,12 @@ def _chunked(rows: DataFrame, chunks: Column) -> DataFrame:
     return rows.withColumns({"i": F.least("chunk", "other"), "j": F.greatest("chunk", "other")}).drop("chunks", "chunk", "other")
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Group documents linked by a Jaccard similarity of ``percent`` or more of their word shingles.
-
-    Returns a row per input row: the id, n_shingles (size of its set), component_id (the smallest id
-    reachable by links, its own included) and kept (whether that is its own id). Words are runs
-    without white space, ASCII letters lower-cased. A text of fewer words than ``width`` is one
-    shingle; a null text, or one without words, is linked with nothing and kept. Repeated rows are
-    copies and all marked alike. A null id counts only where a group has no other. Further columns
-    are not read.
+def _linked_texts(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Signatures of all rows of (id, text, text_key), one node per set of shingles, and (set_key, component) of the linked ones.
 
     Equal sets are one node from the start. Bands propose buckets of sketches, sketches that agree
     closely form clusters, and inside a cluster the whole sets are compared.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("text_key", F.xxhash64("text"))
     kind = docs.schema["id"].dataType.simpleString()
     signed = staged(
         docs.mapInArrow(_signatures(width), f"id {kind}, text_key long, n_shingles long, set_key long, sketch binary, marks binary"),
@@ -172,7 +164,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     members = members.select("component", "i", "j", F.col("id").alias("member"), F.col("text_key").alias("member_key"))
     texts = docs.join(members, F.col("id").eqNullSafe(F.col("member")) & (F.col("text_key") == F.col("member_key")))
     links = texts.select("component", "i", "j", "text").groupBy("component", "i", "j").applyInArrow(_linked(width, percent), "a long, b long")
-    found = connected_components(links).withColumnRenamed("node", "set_key").join(nodes.select("set_key", "id"), "set_key")
+    return signed, nodes, connected_components(links).withColumnRenamed("node", "set_key")
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Group documents linked by a Jaccard similarity of ``percent`` or more of their word shingles.
+
+    Returns a row per input row: the id, n_shingles (size of its set), component_id (the smallest id
+    reachable by links, its own included) and kept (whether that is its own id). Words are runs
+    without white space, ASCII letters lower-cased. A text of fewer words than ``width`` is one
+    shingle; a null text, or one without words, is linked with nothing and kept. Repeated rows are
+    copies and all marked alike. A null id counts only where a group has no other. Further columns
+    are not read.
+    """
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    signed, nodes, linked = _linked_texts(docs, width, percent)
+    found = linked.join(nodes.select("set_key", "id"), "set_key")
     lowest = found.groupBy("component").agg(F.min("id").alias("component_id"))
     found = found.join(lowest, "component").select("set_key", "component_id")
     found = nodes.select("set_key", "id").join(found, "set_key", "left").select("set_key", F.coalesce("component_id", "id").alias("component_id"))
@@ -184,6 +191,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     )
 
 
+def copy_classes(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(text_key, copy_class) for each different text: near copies, as ``near_duplicates`` links them, share a class."""
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    signed, _, linked = _linked_texts(docs, width, percent)
+    return signed.select("text_key", "set_key").distinct().join(linked, "set_key", "left").select("text_key", F.coalesce("component", "set_key").alias("copy_class"))
+
+
 def unique_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``near_duplicates`` keeps, one for repeated rows; all columns stay."""
     kept = near_duplicates(docs, width, percent, id_col, text_col).where("kept").select(F.col(id_col).alias("_id")).distinct()

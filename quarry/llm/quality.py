@@ -1,8 +1,7 @@
 """Quality rules for documents: counts over each text, and lines that too many documents share.
 
 A line is boilerplate where many documents of one host carry it. Copies of one document must not
-make its lines look like that, so the number of documents is the effective one: with n_f documents
-of each fingerprint f, (sum n_f)**2 / (sum n_f**2). Copies share a fingerprint, mostly near copies too.
+make its lines look like that, so each class of near copies counts as one document.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm import bytetext
+from quarry.llm import bytetext, minhash
 from quarry.llm.staging import staged
 from quarry.sources.tables import Tables
 
@@ -25,10 +24,6 @@ MOST_DOCUMENTS = 20
 #: A document that keeps a smaller share of its words than this is depleted.
 LEAST_LEFT = 0.5
 
-#: Minima over a text's three-word windows that make its fingerprint: texts of Jaccard similarity s share
-#: it with the chance s**3, near copies mostly, texts with a common passage seldom.
-FINGERPRINTS = 3
-
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 #: Lines are compared in lower case, with every digit as 0 and any white space between words.
@@ -72,17 +67,12 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.flatnonzero(~pd.Series(line).duplicated())
         words = np.bincount(line, sizes).astype(np.int64)
         each = pa.array(np.searchsorted(first, lines).astype(np.int32))
-        marks, full = np.zeros(len(at) - 1, np.uint64), np.diff(at) > 0
-        for k in range(FINGERPRINTS * full.any()):
-            least = np.minimum.reduceat(bytetext.mix(found + np.uint64(k)), at[:-1][full])
-            marks[full] = bytetext.mix(marks[full] + least)
         columns = {
             "n_words": np.diff(firsts),
             "word_chars": bytetext.per_text(letters, offsets),
             "n_symbols": bytetext.per_text(_SYMBOL[data], offsets),
             "n_dup_lines": bytetext.per_text(repeated, lines),
             "n_repeat_words": bytetext.per_text(covered, firsts),
-            "fingerprint": marks.view(np.int64),
             "lines": pa.ListArray.from_arrays(each, pa.array(keys[first].view(np.int64))),
             "line_words": pa.ListArray.from_arrays(each, pa.array(words)),
         }
@@ -90,6 +80,21 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(kept | {k: v if isinstance(v, pa.Array) else pa.array(v) for k, v in columns.items()})
 
 
+def _common_lines(docs: DataFrame, carried: DataFrame, most_documents: int) -> DataFrame:
+    """(host, line) of the lines that more than ``most_documents`` documents of a host carry, near copies counting once.
+
+    No line has more classes of copies than different texts, so only texts with a line that enough of
+    them share are compared.
+    """
+    shared = carried.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > most_documents).drop("n")
+    carried = staged(carried.join(shared, ["host", "line"]), "carried")
+    # Written on its own, so that the size of these keys is known when the join with the texts is planned.
+    texts = staged(carried.select("text_key").distinct(), "carriers")
+    classes = minhash.copy_classes(docs.join(texts, "text_key", "left_semi"), id_col="id")
+    counted = carried.join(classes, "text_key").select("host", "line", "copy_class").distinct()
+    return counted.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > most_documents).drop("n")
+
+
 def judged_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", most_documents: int = MOST_DOCUMENTS, least_left: float = LEAST_LEFT) -> DataFrame:
     """Count each document's words and faults, find its shared lines and decide whether it stays.
 
@@ -97,19 +102,18 @@ def judged_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     n_symbols (of #*$%&|<>), n_dup_lines (lines with a word that equal an earlier one),
     n_repeat_words (words in three-word windows that occur twice or more), base_failed (under 50
     words, or over half of them repeated), removed (hashes of its lines that more than
-    ``most_documents`` documents of its host have), words_left (outside those lines) and kept. A
+    ``most_documents`` documents of its host have, near copies counting once), words_left (outside those lines) and kept. A
     document is kept if it did not fail and keeps a share of ``least_left`` of its words.
 
     A null text has no words and fails; null hosts count as one host. Repeated rows are copies.
     Further columns are not read.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(host_col).cast("string").alias("host"), F.col(text_col).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    schema = ", ".join([f"id {docs.schema['id'].dataType.simpleString()}", "host string", "text_key long", *(f"{c} long" for c in COUNTS), "fingerprint long, lines array<long>, line_words array<long>"])
+    schema = ", ".join([f"id {docs.schema['id'].dataType.simpleString()}", "host string", "text_key long", *(f"{c} long" for c in COUNTS), "lines array<long>, line_words array<long>"])
     measured = staged(docs.mapInArrow(_measured, schema).withColumn("row", F.monotonically_increasing_id()), "measured")
-    lines = measured.select("row", "fingerprint", F.coalesce("host", F.lit("")).alias("host"), F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
-    lines = lines.select("row", "fingerprint", "host", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
-    same = lines.groupBy("host", "line", "fingerprint").agg(F.count("*").cast("double").alias("n"))
-    common = same.groupBy("host", "line").agg((F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))).alias("documents")).where(F.col("documents") > most_documents)
+    lines = measured.select("row", "text_key", F.coalesce("host", F.lit("")).alias("host"), F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
+    lines = lines.select("row", "text_key", "host", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
+    common = _common_lines(docs, lines.select("host", "line", "text_key").distinct(), most_documents)
     removed = lines.join(common, ["host", "line"]).groupBy("row").agg(F.collect_list("line").alias("removed"), F.sum("words").alias("gone"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (

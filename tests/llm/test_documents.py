@@ -95,6 +95,22 @@ def test_shared_lines_go_and_copies_do_not_count(frame):
     assert cleaned[3] == own(3, 60) + "\n" and cleaned[33] == own(22, 80) and 20 not in cleaned
 
 
+def test_boilerplate_is_found_among_copies_and_on_template_pages(frame):
+    """Made-up pages: one copied many times beside others with its footer, and pages that are mostly template."""
+    own = lambda k, n: " ".join(f"w{chr(97 + k)}{chr(97 + j // 26)}{chr(97 + j % 26)}" for j in range(n))
+    footer = " ".join(f"footer{chr(97 + j)}" for j in range(20))
+    rows = [(k, f"{own(k, 60)}\n{footer}", "en", "copied") for k in range(12)]
+    rows += [(100 + k, f"{own(0, 60)}\n{footer}", "en", "copied") for k in range(60)]
+    template = " ".join(f"menu{chr(97 + j // 26)}{chr(97 + j % 26)}" for j in range(160))
+    rows += [(200 + k, f"{template}\n{own(k, 40)}", "en", "template") for k in range(12)]
+    near = own(25, 100).split()
+    rows += [(300 + k, " ".join([*near[:50], f"changed{chr(97 + k)}", *near[51:]]) + f"\n{own(24, 30)}", "en", "near") for k in range(12)]
+    judged = {r.doc_id: r for r in quality.judged_documents(frame(rows), most_documents=10).collect()}
+    assert all(judged[i].words_left == 60 for i in judged if i < 200)
+    assert all(judged[i].words_left == 40 and not judged[i].kept for i in judged if 200 <= i < 300)
+    assert all(judged[i].words_left == 130 for i in judged if i >= 300)
+
+
 def test_languages_of_unseen_texts(texts, frame):
     docs = frame(texts)
     samples = language.labelled_sample(docs.where("doc_id < 30").select(F.col("doc_id").alias("id"), "text", "lang"))
