@@ -15,8 +15,13 @@ from quarry.sources.tables import Tables
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that are in no language: those without letters. Others without a language get one."""
+    """Drop documents that are in no language: those without letters. Others without a language get one.
+
+    Where no document has a language to learn from, it stays null.
+    """
     samples = language.labelled_sample(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
+    if not samples:
+        return docs.where(language.letters("text") != "")
     found = language.predict_languages(docs, samples).where(F.col("lang_pred") != language.UNKNOWN)
     return found.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")
 

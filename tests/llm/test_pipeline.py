@@ -39,6 +39,13 @@ def test_stages_drop_what_they_reject(stages, texts):
     assert mixed <= unique and packed == mixed
 
 
+def test_documents_stay_where_no_language_is_known(spark, texts, frame):
+    docs = frame([(i, text, None, source) for i, text, _, source in texts])
+    spoken = corpus_pipeline.identify_language(spark, docs, "")
+    assert _ids(docs) - _ids(spoken) == {77, 78, 79, 82}  # without letters
+    assert spoken.columns == docs.columns and spoken.where("lang IS NOT NULL").count() == 0
+
+
 def test_sequences_have_no_gaps(stages):
     placed = sorted((row.sequence_id, row.offset, row.length) for row in stages[-1].collect())
     ends = {}
