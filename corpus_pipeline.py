@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import language, minhash, mixing, packing, quality
-from quarry.llm.staging import staged
+from quarry.llm.staging import in_written_order, staged
 from quarry.sources.tables import Tables
 
 
@@ -42,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place the documents' tokens in as few sequences as possible."""
-    return packing.packed_documents(docs)
+    """Place the documents' tokens in few sequences that follow the order in which the documents were written."""
+    return packing.packed_documents(in_written_order(docs, "_at"), with_ids=True, order_col="_at")
 
 
 STAGES = [

@@ -2,7 +2,8 @@
 
 How pieces combine depends only on how many there are of each length, and lengths are bounded by the
 sequence. So the combinations are found on that short table, whatever the number of documents, and
-each piece then finds its place by its number among the pieces of its length.
+each piece then finds its place by its number among the pieces of its length. Where documents have an
+order, each stretch of it is packed on its own, so that sequences follow it.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -22,6 +24,8 @@ from quarry.sources.tables import Tables
 
 #: Parts in which the pieces of one length are numbered.
 PARTS = 1_024
+#: Consecutive documents that are packed together where they have an order.
+STRETCH = 8_192
 
 
 def fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -84,13 +88,24 @@ def _pieces(ranks: bytes, end: int, capacity: int, with_ids: bool):
                         rows.append((k, piece, a, b - a, zlib.crc32(raw), raw if with_ids else None))
                 row, *columns = zip(*rows)
                 kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-                arrays = [part.column("id").take(pa.array(row)), *(pa.array(c, t) for c, t in zip(columns, kinds))]
-                yield pa.RecordBatch.from_arrays(arrays, ["id", "piece", "start", "length", "ids_crc32", "ids"])
+                arrays = [*(part.column(name).take(pa.array(row)) for name in ("id", "at")), *(pa.array(c, t) for c, t in zip(columns, kinds))]
+                yield pa.RecordBatch.from_arrays(arrays, ["id", "at", "piece", "start", "length", "ids_crc32", "ids"])
 
     return run
 
 
-def packed_documents(docs: DataFrame, capacity: int = 1_024, end: int = 2, ranks_path: str | None = None, with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+PLAN = ["stretch", "slot", "first", "last", "each", "sequence", "base"]
+
+
+def _planned(capacity: int):
+    def run(counts: pd.DataFrame) -> pd.DataFrame:
+        plan = sequence_plan(dict(zip(counts["length"].tolist(), counts["n"].tolist())), capacity)
+        return pd.DataFrame([(counts["stretch"].iloc[0], *row) for row in plan], columns=PLAN)
+
+    return run
+
+
+def packed_documents(docs: DataFrame, capacity: int = 1_024, end: int = 2, ranks_path: str | None = None, with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text", order_col: str | None = None, stretch: int = STRETCH) -> DataFrame:
     """Tokenize documents and pack them into sequences of at most ``capacity`` tokens.
 
     Each document is its ids and the id ``end``. One that is longer than a sequence is cut into full
@@ -98,23 +113,34 @@ def packed_documents(docs: DataFrame, capacity: int = 1_024, end: int = 2, ranks
     0), start (ids before it), length, ids_crc32 (of its ids as little-endian 32-bit numbers), ids (those
     bytes, if ``with_ids``), sequence_id and offset, without gaps from 0. A null or empty text is its
     end id alone; rows may repeat and ids may be null. Further columns are not read.
+
+    ``order_col`` numbers the documents in the order of training. Every ``stretch`` numbers are then packed
+    on their own, and their sequences follow those of the numbers before.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {docs.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long, ids binary"
+    at = F.lit(0) if order_col is None else F.col(order_col)
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), at.cast("long").alias("at"))
+    schema = f"id {docs.schema['id'].dataType.simpleString()}, at long, piece int, start long, length long, ids_crc32 long, ids binary"
     pieces = staged(docs.mapInArrow(_pieces(read_ranks(ranks_path), end, capacity, with_ids), schema), "pieces")
 
-    order = ["id", "piece", "ids_crc32", "start"]
-    pieces = pieces.withColumn("part", F.pmod(F.xxhash64(*order), F.lit(PARTS)).cast("int"))
-    parts = staged(pieces.groupBy("length", "part").agg(F.count("*").alias("n")), "lengths")
-    counts = {row.length: row.n for row in parts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    names = ["slot", "first", "last", "each", "sequence", "base"]
-    plan = parts.sparkSession.createDataFrame(sequence_plan(counts, capacity), ", ".join(f"{n} long" for n in names))
-
-    before = parts.select("length", "part", (F.sum("n").over(W.partitionBy("length").orderBy("part")) - F.col("n")).alias("before"))
-    number = F.col("before") + F.row_number().over(W.partitionBy("length", "part").orderBy(*order)) - 1
-    numbered = pieces.join(before, ["length", "part"]).withColumn("number", number)
-    # The plan's size depends on the capacity, not on the documents.
-    placed = numbered.join(F.broadcast(plan), F.expr("length = slot AND number >= first AND number < last"))
+    pieces = pieces.withColumn("stretch", F.floor(F.col("at") / stretch))
+    order = ["id", "piece", "ids_crc32", "start"] if order_col is None else ["at", "piece"]
+    part = F.pmod(F.xxhash64(*order), F.lit(PARTS)).cast("int") if order_col is None else F.lit(0)
+    parts = staged(pieces.groupBy("stretch", "length", part.alias("part")).agg(F.count("*").alias("n")), "lengths")
+    counts = parts.groupBy("stretch", "length").agg(F.sum("n").alias("n"))
+    plan = staged(counts.groupBy("stretch").applyInPandas(_planned(capacity), ", ".join(f"{n} long" for n in PLAN)), "plan")
+    used = plan.groupBy("stretch").agg(F.max(F.expr("sequence + (last - first) div each")).alias("used"))
+    starts = used.select("stretch", (F.sum("used").over(W.orderBy("stretch")) - F.col("used")).alias("before"))
+    plan = plan.join(starts, "stretch").withColumn("sequence", F.col("sequence") + F.col("before")).drop("before").withColumnRenamed("stretch", "of")
+
+    if order_col is None:
+        before = parts.select("length", "part", (F.sum("n").over(W.partitionBy("length").orderBy("part")) - F.col("n")).alias("before"))
+        number = F.col("before") + F.row_number().over(W.partitionBy("length", "part").orderBy(*order)) - 1
+        numbered = pieces.withColumn("part", part).join(before, ["length", "part"]).withColumn("number", number)
+        # The plan's size depends on the capacity, not on the documents.
+        plan = F.broadcast(plan)
+    else:
+        numbered = pieces.withColumn("number", F.row_number().over(W.partitionBy("stretch", "length").orderBy(*order)) - 1)
+    placed = numbered.join(plan, F.expr("stretch = of AND length = slot AND number >= first AND number < last"))
     at = F.col("number") - F.col("first")
     return placed.select(
         F.col("id").alias(id_col), "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else []),

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
-from quarry.llm.staging import staged
+from quarry.llm import packing
+from quarry.llm.staging import in_written_order, staged
+from quarry.llm.tokens import read_ranks, token_ids
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +57,21 @@ def test_sequences_have_no_gaps(stages):
     assert max(ends.values()) <= 1_024
 
 
+def test_sequences_hold_the_tokens_of_the_mix_in_its_order(stages, spark):
+    ranks = read_ranks(None)
+    mixed = in_written_order(stages[-2], "at").orderBy("at").collect()
+    assert [row.at for row in mixed] == list(range(len(mixed)))
+    pieces = stages[-1].collect()
+    assert sum(row.length for row in pieces) == sum(len(token_ids(row.text, ranks, 2)) for row in mixed)
+    assert all(len(row.ids) == 4 * row.length for row in pieces)
+
+    numbered = spark.createDataFrame([(row.at, row.text) for row in mixed], "doc_id long, text string")
+    found = {}
+    for row in packing.packed_documents(numbered, with_ids=True, order_col="doc_id", stretch=10).collect():
+        found.setdefault(row.doc_id // 10, set()).add(row.sequence_id)
+    assert [s for k in sorted(found) for s in sorted(found[k])] == list(range(sum(map(len, found.values()))))
+
+
 def test_no_documents_give_no_sequences(spark, frame):
     docs = frame([])
     for _, stage in corpus_pipeline.STAGES:
