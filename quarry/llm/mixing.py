@@ -51,13 +51,14 @@ def demand_time(reached: Column, trend: Column) -> Column:
     return F.coalesce(2 * reached / F.nullif(level + F.sqrt(level * level + 4 * trend * reached), F.lit(0.0)), F.lit(0.0))
 
 
-def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **mix) -> DataFrame:
+def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", whole: bool = False, **mix) -> DataFrame:
     """How many words of each document the mix takes, and when.
 
     Returns per row: id, text_key (hash of the text), size (words), source_size, target (words of its
     source in the mix), taken (words of it, repeats counted) and positions (training time from 0 to 1
     of each copy). Passes over a source follow the hash of the ids and stop at the target, so at most
-    one copy per source is a part of its document. A null text has no words and no position; null
+    one copy per source is a part of its document. With ``whole`` none is: each source ends with the
+    copy whose end is nearest to the target, and gives one copy at least. A null text has no words and no position; null
     sources are one source, ordered last. Repeated rows count each. ``mix`` goes to source_targets.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(text_col).alias("text_key"), F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
@@ -73,6 +74,9 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # Pass p over the source takes what the target leaves after p whole passes.
     left = lambda p: F.round("target").cast("long") - p * F.col("source_size") - F.col("begin")
     words = lambda p: F.greatest(F.lit(0).cast("long"), F.least(F.col("size"), left(p)))
+    if whole:
+        begin = lambda p: p * F.col("source_size") + F.col("begin")
+        words = lambda p: F.when((begin(p) == 0) | (2 * begin(p) + F.col("size") <= 2 * F.col("target")), F.col("size")).otherwise(0)
     passes = F.sequence(F.lit(0), F.ceil(F.col("target") / F.greatest("source_size", F.lit(1))).cast("int"))
     copies = F.filter(F.transform(passes, lambda p: F.struct(words(p).alias("words"), p.alias("turn"))), lambda c: c["words"] > 0)
     reached = lambda c: (c["turn"] * F.col("source_size") + F.col("begin") + c["words"] / 2) / F.greatest("target", F.lit(1.0))
@@ -87,12 +91,12 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **mix) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", whole: bool = False, **mix) -> DataFrame:
     """The documents of the mix in training order, a row for each copy, with the columns of ``docs``.
 
-    A copy that the target cuts short holds the first words of its text.
+    A copy that the target cuts short holds the first words of its text; with ``whole`` there is none.
     """
-    plan = mixing_plan(docs, id_col, text_col, source_col, **mix).where("taken > 0").dropDuplicates([id_col, "text_key"])
+    plan = mixing_plan(docs, id_col, text_col, source_col, whole, **mix).where("taken > 0").dropDuplicates([id_col, "text_key"])
     plan = plan.select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key"), F.col("size").alias("_size"), F.explode("positions").alias("_copy"))
     rows = docs.join(plan, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_key")))
     words = F.regexp_extract_all(text_col, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))

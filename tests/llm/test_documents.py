@@ -159,6 +159,20 @@ def test_mix_reaches_its_targets(texts, frame):
     assert words == +first and mixed.columns == docs.columns
 
 
+def test_whole_documents_end_nearest_to_the_target(texts, frame):
+    docs = frame(texts)
+    taken, target, largest = Counter(), {}, Counter()
+    source = {i: s for i, _, _, s in texts}
+    for r in mixing.mixing_plan(docs, whole=True).collect():
+        of = source[r.doc_id]
+        assert all(c.words == r["size"] for c in r.positions)
+        taken[of] += r.taken
+        target[of] = r.target
+        largest[of] = max(largest[of], r["size"])
+    assert all(2 * abs(taken[s] - target[s]) <= largest[s] for s in target)
+    assert {r.text for r in mixing.mixed_documents(docs, whole=True).collect()} <= {text for _, text, *_ in texts}
+
+
 def test_demand_time_inverts_the_schedule(spark):
     rows = spark.createDataFrame([(u / 10, t) for u in range(11) for t in (-1.0, -0.5, 0.0, 0.5, 1.0)], "reached double, trend double")
     for r in rows.withColumn("t", mixing.demand_time(F.col("reached"), F.col("trend"))).collect():
