@@ -53,6 +53,17 @@ def set_keys(sets: list[np.ndarray]) -> np.ndarray:
     return bytetext.mix(np.array([bytetext.mix(s).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64)).view(np.int64)
 
 
+def fewest_equal(similarity: float) -> int:
+    """Equal coordinates that a pair of this similarity falls short of no more often than it shares no band."""
+    missed, below, equal = (1 - similarity**BAND_ROWS) ** (COORDINATES // BAND_ROWS), 0.0, 0
+    while equal < COORDINATES:
+        below += math.comb(COORDINATES, equal) * similarity**equal * (1 - similarity) ** (COORDINATES - equal)
+        if below > missed:
+            break
+        equal += 1
+    return equal
+
+
 def _signatures(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bytetext.slices(batches, "text"):
@@ -154,8 +165,7 @@ def _linked_texts(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame,
     buckets = buckets.groupBy("n", "members").agg(F.min("bucket").alias("bucket"))
     met = _chunked(banded.join(buckets, "bucket"), F.ceil(F.col("n") / GROUP_SKETCHES))
     met = met.join(nodes.select("set_key", "marks"), "set_key").select("bucket", "i", "j", "set_key", "marks")
-    # A pair at the limit agrees in fewer coordinates than this with a chance of one in 100,000.
-    least = percent / 100 - 4.3 * math.sqrt(percent / 100 * (1 - percent / 100) / COORDINATES)
+    least = fewest_equal(percent / 100) / COORDINATES
     clusters = connected_components(met.groupBy("bucket", "i", "j").applyInArrow(_alike(least), "a long, b long"))
 
     members = clusters.withColumnRenamed("node", "set_key").join(nodes.drop("sketch", "marks"), "set_key")

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quarry.llm import language, minhash, mixing, packing, quality, ratings, scoring, sequences
@@ -67,6 +68,15 @@ def test_every_coordinate_of_a_sketch_is_filled_and_estimates_similarity():
     assert abs((a == b).mean() - 1_500 / 2_500) < 0.06
 
 
+def test_pairs_at_the_limit_are_compared_if_few_coordinates_agree():
+    """Of pairs with similarity 0.8, 2 in 100,000 agree in fewer than 83 of 128 coordinates, 3 in 100 million in fewer than 76."""
+    assert minhash.fewest_equal(0.8) == 76 and minhash.fewest_equal(1.0) == 128
+    marks = np.zeros((2, 128), np.uint8)
+    marks[1, 78:] = 1
+    group = pa.table({"set_key": [1, 2], "marks": [row.tobytes() for row in marks]})
+    assert minhash._alike(minhash.fewest_equal(0.8) / 128)(group).num_rows == 1
+
+
 def test_quality_counts(texts, frame):
     rows = [*texts, (90, "a b\na b\n\na b \n a b c a b c", "en", "s0"), (91, "x x x x $$ <b>|", "en", "s0")]
     got = {r.doc_id: r for r in quality.judged_documents(frame(rows)).collect()}
