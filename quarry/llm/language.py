@@ -20,6 +20,8 @@ from quarry.sources.tables import Tables
 
 #: The sample: so many labelled documents of each language, and so many characters of each.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 64, 600
+#: Places, spread over a long text, that its characters come from.
+SAMPLE_PLACES = 6
 #: Texts are parsed side by side in stretches of so many bytes; a phrase ends with its stretch.
 STRETCH = 256
 UNKNOWN = "und"
@@ -108,11 +110,20 @@ class Parser:
         return np.stack([np.bincount(text, line, len(sizes)) for line in counts], 1)
 
 
+def spread_characters(text: F.Column, characters: int) -> F.Column:
+    """A short text itself; of a longer one, so many characters in equal parts from its start to its end."""
+    each = max(1, characters // SAMPLE_PLACES)
+    first = lambda k: F.floor(k * (F.length(text) - each) / (SAMPLE_PLACES - 1)).cast("int") + 1
+    parts = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_PLACES - 1)), lambda k: F.substring(text, first(k), F.lit(each)))
+    return F.when(F.length(text) <= characters, text).otherwise(F.array_join(parts, " "))
+
+
 def labelled_sample(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, characters: int = SAMPLE_CHARACTERS) -> dict[str, bytes]:
     """Some text of each language from rows of (id, text, lang); rows without a language or letters give none."""
     ranked = docs.where("lang IS NOT NULL").select("id", "lang", F.row_number().over(W.partitionBy("lang").orderBy(F.xxhash64("id"), "id")).alias("rank"))
     drawn = ranked.where(F.col("rank") <= documents).select("id", "lang")
-    texts = docs.join(F.broadcast(drawn), ["id", "lang"]).select("id", "lang", F.substring(letters("text"), 1, characters).alias("text")).where("text <> ''")
+    texts = docs.join(F.broadcast(drawn), ["id", "lang"]).select("id", "lang", letters("text").alias("text")).where("text <> ''")
+    texts = texts.withColumn("text", spread_characters(F.col("text"), characters))
     samples: dict[str, list[str]] = {}
     for row in texts.orderBy("lang", "id", "text").collect():
         samples.setdefault(row.lang, []).append(row.text)

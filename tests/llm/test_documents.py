@@ -131,6 +131,14 @@ def test_languages_of_unseen_texts(texts, frame):
     assert {r.lang_pred for r in language.predict_languages(docs, {}).collect()} == {"und"}
 
 
+def test_languages_are_learned_behind_a_shared_header(texts, frame):
+    header = "this licence applies to all of the documents below " * 20
+    rows = [(i, header + text, lang, source) for i, text, lang, source in texts[:30]]
+    samples = language.labelled_sample(frame(rows).select(F.col("doc_id").alias("id"), "text", "lang"))
+    got = {r.row.doc_id: r.lang_pred for r in language.predict_languages(frame(texts[30:60]), samples).collect()}
+    assert all(got[i] == lang for i, text, lang, _ in texts[30:60] if len(text) > 40)
+
+
 def test_phrases_are_longest_matches():
     sample = "the cat sat on the mat and the dog"
     parser = language.Parser({"en": sample.encode()})
