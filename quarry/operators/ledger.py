@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import bisect
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from decimal import Decimal
 
 import pandas as pd
@@ -98,12 +98,12 @@ def host_port(address: Column) -> tuple[Column, Column]:
 # ---------------------------------------------------------------- parsing
 
 
-def parse_commands(log: DataFrame, default_port: int = DEFAULT_PORT) -> DataFrame:
+def parse_commands(log: DataFrame, default_port: int = DEFAULT_PORT, keep: Sequence[str] = ()) -> DataFrame:
     """Typed commands with the first parse error, or a null ``error_code``.
 
     Checks in order: 'too_long', 'unknown_command', 'bad_arguments', 'bad_account' (not
     number/host[:port] with number 10000–99999), 'bad_amount' (not a plain decimal with at most two
-    fraction digits). Blank lines give no row.
+    fraction digits). Blank lines give no row. The columns ``keep`` of the log stay.
     """
     toks = tokens(F.col("line"))
     df = log.where(~is_blank(F.col("line"))).withColumn("__t", toks).withColumn("code", F.upper(F.get("__t", 0)))
@@ -146,6 +146,7 @@ def parse_commands(log: DataFrame, default_port: int = DEFAULT_PORT) -> DataFram
         F.when(ok_account, F.coalesce(port_val, F.lit(default_port))).cast("int").alias("port"),
         F.when(amount_ok, amount_arg.try_cast(MONEY)).alias("amount"),
         error.alias("error_code"),
+        *keep,
     )
 
 
@@ -211,6 +212,16 @@ RATE_OUT = T.StructType([
 ])
 
 
+def admit(admitted: list[int], time: int, limit: int = RATE_LIMIT, window_us: int = RATE_WINDOW_SECONDS * 1_000_000) -> bool:
+    """Whether a client's request at ``time`` is admitted; ``admitted`` holds its latest admitted times in order, and is kept so."""
+    if len(admitted) - bisect.bisect_left(admitted, time - window_us) >= limit:
+        return False
+    # A request is refused exactly if the limit-th latest admission is in its window.
+    bisect.insort(admitted, time)
+    del admitted[:-limit]
+    return True
+
+
 def _rate_fold(limit: int, window_us: int):
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client, admitted = None, []
@@ -219,21 +230,10 @@ def _rate_fold(limit: int, window_us: int):
             clients = b["client_ip"].tolist()
             seqs = b["seq"].tolist()
             times = b["__us"].tolist()
-            prior = b["__prior"].tolist()
-            for c, s, t, p in zip(clients, seqs, times, prior):
+            for c, s, t in zip(clients, seqs, times):
                 if c != client:
                     client, admitted = c, []
-                if p:
-                    bisect.insort(admitted, t)
-                    del admitted[:-limit]
-                    continue
-                recent = len(admitted) - bisect.bisect_left(admitted, t - window_us)
-                ok = recent < limit
-                if ok:
-                    # A request is refused exactly if the limit-th latest admission is in its window.
-                    bisect.insort(admitted, t)
-                    del admitted[:-limit]
-                out.append((s, c, ok))
+                out.append((s, c, admit(admitted, t, limit, window_us)))
             yield pd.DataFrame(out, columns=["seq", "client_ip", "admitted"])
 
     return fold
@@ -249,30 +249,17 @@ def rate_limit(
     requests: DataFrame,
     limit: int = RATE_LIMIT,
     window_seconds: int = RATE_WINDOW_SECONDS,
-    prior_admitted: DataFrame | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """Admit each request if its client has fewer than ``limit`` earlier admitted requests with a
     time at or after its own time minus the window; refused requests use no quota.
 
     ``requests`` has seq, ts and client ('ip:port'; the client is the part before the last ':').
-    ``prior_admitted`` (client_ip, ts) holds admissions of earlier runs, for a stream.
     """
     ip, _ = host_port(F.col("client"))
-    rows = requests.select(
-        F.col("seq"), ip.alias("client_ip"), clock_micros(F.col("ts")).alias("__us"),
-        F.lit(False).alias("__prior"),
-    )
-    if prior_admitted is not None:
-        prior = prior_admitted.select(
-            F.lit(-1).cast("long").alias("seq"), "client_ip",
-            clock_micros(F.col("ts")).alias("__us"), F.lit(True).alias("__prior"),
-        )
-        rows = prior.unionByName(rows)
+    rows = requests.select("seq", ip.alias("client_ip"), clock_micros(F.col("ts")).alias("__us"))
     n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartition(n, "client_ip").sortWithinPartitions(
-        "client_ip", F.col("__prior").desc(), F.col("seq").asc_nulls_first(), "__us"
-    )
+    ordered = rows.repartition(n, "client_ip").sortWithinPartitions("client_ip", "seq")
     return ordered.mapInPandas(_rate_fold(limit, window_seconds * 1_000_000), RATE_OUT)
 
 
@@ -294,7 +281,7 @@ LEDGER_OUT = T.StructType([
 ])
 
 
-class _Bank:
+class Bank:
     """Open accounts of one bank and the lowest free number."""
 
     def __init__(self):
@@ -341,7 +328,7 @@ def _as_number(account: str) -> int | None:
         return None
 
 
-def _apply(bank: _Bank, code: str, account, amount, seq: int, late_check: bool):
+def apply_command(bank: Bank, code: str, account, amount, seq: int, late_check: bool):
     """Apply one command; returns (account, outcome, reason, balance after)."""
     zero = Decimal("0.00")
     if late_check:
@@ -393,7 +380,7 @@ def _ledger_fold(late_check: bool):
                 if (bk, lane) != name:
                     if bank is not None:
                         out.extend(final(name[0], bank))
-                    name, bank = (bk, lane), _Bank()
+                    name, bank = (bk, lane), Bank()
                 if opening == RESERVED:
                     bank.reserve(account)
                     continue
@@ -404,7 +391,7 @@ def _ledger_fold(late_check: bool):
                         bank.open(account, balance, int(seq))
                     continue
                 amt = None if amount is None or (isinstance(amount, float) and pd.isna(amount)) else amount
-                acct, outcome, reason, bal = _apply(bank, code, account, amt, int(seq), late_check)
+                acct, outcome, reason, bal = apply_command(bank, code, account, amt, int(seq), late_check)
                 out.append(("command", int(seq), bk, acct, code, outcome, reason, bal, None))
             yield pd.DataFrame(out, columns=LEDGER_OUT.fieldNames())
         if bank is not None:
@@ -460,21 +447,17 @@ def ledger_commands(log: DataFrame, parsed: DataFrame, admitted: DataFrame) -> D
     AC opens at the receiving node's bank. Account commands go to the bank that routing picks;
     an account port other than the default marks the command unreachable.
     """
-    node_host, _ = host_port(F.col("node"))
     ok = parsed.where(F.col("error_code").isNull() & F.col("code").isin(*LEDGER_CODES))
     ok = ok.join(admitted.where("admitted").select("seq"), "seq", "left_semi")
-    with_node = ok.join(log.select("seq", "node"), "seq")
-    local = (F.col("host").isin(*LOCAL_HOSTS) | (F.col("host") == node_host)) & (
-        F.col("port") == host_port(F.col("node"))[1]
-    )
-    return with_node.select(
-        "seq",
-        "code",
-        "account",
-        "amount",
-        F.when(F.col("code") == "AC", node_host).when(local, node_host).otherwise(F.col("host")).alias("bank"),
-        ((F.col("code") != "AC") & (F.col("port") != DEFAULT_PORT)).alias("unreachable"),
-    )
+    return ok.join(log.select("seq", "node"), "seq").select("seq", "code", "account", "amount", *ledger_bank(F.col("node")))
+
+
+def ledger_bank(node: Column) -> tuple[Column, Column]:
+    """The bank that applies a parsed ledger command received by ``node``, and whether the command can't reach it."""
+    node_host, node_port = host_port(node)
+    local = (F.col("host").isin(*LOCAL_HOSTS) | (F.col("host") == node_host)) & (F.col("port") == node_port)
+    opening = F.col("code") == "AC"
+    return F.when(opening | local, node_host).otherwise(F.col("host")).alias("bank"), (~opening & (F.col("port") != DEFAULT_PORT)).alias("unreachable")
 
 
 def replay(log: DataFrame, snapshot: DataFrame, late_check: bool = False) -> dict[str, DataFrame]:
