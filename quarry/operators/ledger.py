@@ -1,15 +1,16 @@
 """Bank node command log: parsing, routing, rate limiting, the account ledger and its reports.
 
-Parsing, routing and suggestions are built-in column expressions. Two steps are ordered folds
+Parsing, routing and suggestions are built-in column expressions. Three steps are ordered folds
 whose decisions depend on earlier decisions, so no window can express them:
 
-- the rate limit (per client, a refused request uses no quota), and
-- the ledger (per bank: opening numbers depends on which accounts are open at that moment).
+- the rate limit (per client, a refused request uses no quota),
+- the balance of an account (a refused command changes nothing), and
+- the numbers that a bank gives out (the lowest one free at that moment).
 
-Both run as keyed folds: rows are hash-partitioned by the key, sorted by (key, seq) inside each
+They run as keyed folds: rows are hash-partitioned by the key, sorted by (key, seq) inside each
 partition, and streamed through ``mapInPandas`` with the state of the current key carried from
 one Arrow batch to the next. A key is never gathered in memory; the state is bounded (admitted
-times of one client; at most 90,000 accounts of one bank).
+times of one client, one balance, at most 90,000 numbers).
 """
 
 from __future__ import annotations
@@ -266,8 +267,6 @@ def rate_limit(
 # ---------------------------------------------------------------- ledger
 
 
-#: Rows of the fold that open an account, or only keep its number from being given out.
-OPENED, RESERVED = 1, 2
 LEDGER_OUT = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("seq", T.LongType()),
@@ -277,127 +276,92 @@ LEDGER_OUT = T.StructType([
     T.StructField("outcome", T.StringType()),
     T.StructField("reason", T.StringType()),
     T.StructField("balance", MONEY),
-    T.StructField("last_seq", T.LongType()),
 ])
+NUMBERS_OUT = "seq long, bank string, account string"
 
 
-class Bank:
-    """Open accounts of one bank and the lowest free number."""
+class Numbers:
+    """The account numbers of one bank that are taken, and the lowest free one."""
 
     def __init__(self):
-        self.accounts: dict[str, Decimal] = {}
-        self.last_seq: dict[str, int] = {}
         self.held: set[int] = set()
         self.freed: list[int] = []
         self.next_fresh = FIRST_ACCOUNT
 
-    def open(self, account: str, balance: Decimal, seq: int = -1):
-        self.accounts[account] = balance
-        self.last_seq[account] = seq
-        num = _as_number(account)
-        if num is not None:
-            self.held.add(num)
-
-    def reserve(self, account: str):
-        """Keep a number from being given out; its account is looked after elsewhere."""
-        if (num := _as_number(account)) is not None:
-            self.held.add(num)
-
-    def close(self, account: str):
-        del self.accounts[account]
-        num = _as_number(account)
-        if num is not None and num in self.held:
-            self.held.discard(num)
-            heapq.heappush(self.freed, num)
-
-    def lowest_free(self) -> int | None:
+    def take(self, account: str) -> None:
+        if account.isdecimal():
+            self.held.add(int(account))
+
+    def release(self, account: str) -> None:
+        if account.isdecimal() and int(account) in self.held:
+            self.held.discard(int(account))
+            heapq.heappush(self.freed, int(account))
+
+    def give(self) -> str | None:
+        """Take the lowest free number; none if all are taken."""
         while self.freed and self.freed[0] in self.held:
             heapq.heappop(self.freed)
         while self.next_fresh <= LAST_ACCOUNT and self.next_fresh in self.held:
             self.next_fresh += 1
-        best = self.freed[0] if self.freed else None
-        if self.next_fresh <= LAST_ACCOUNT and (best is None or self.next_fresh < best):
-            best = self.next_fresh
-        return best
-
-
-def _as_number(account: str) -> int | None:
-    try:
-        return int(account)
-    except (TypeError, ValueError):
-        return None
-
-
-def apply_command(bank: Bank, code: str, account, amount, seq: int, late_check: bool):
-    """Apply one command; returns (account, outcome, reason, balance after)."""
-    zero = Decimal("0.00")
-    if late_check:
-        # Opening an account depends on no other account's commands, so it is never late.
-        if code != "AC" and seq <= bank.last_seq.get(account, -1):
-            return account, "late", None, bank.accounts.get(account)
-    if code == "AC":
-        num = bank.lowest_free()
-        if num is None:
-            return None, "refused", "bank_full", None
-        acct = str(num)
-        bank.open(acct, zero, seq)
-        return acct, "ok", None, zero
-    if amount is not None and amount < 0:
-        return account, "refused", "negative_amount", bank.accounts.get(account)
-    if account not in bank.accounts:
-        return account, "refused", "no_account", None
-    bank.last_seq[account] = seq
-    bal = bank.accounts[account]
-    if code == "AD":
-        bank.accounts[account] = bal + amount
-    elif code == "AW":
-        if bal < amount:
-            return account, "refused", "insufficient_funds", bal
-        bank.accounts[account] = bal - amount
-    elif code == "AR":
-        if bal != 0:
-            return account, "refused", "not_empty", bal
-        bank.close(account)
-        return account, "ok", None, None
-    return account, "ok", None, bank.accounts[account]
-
-
-def _ledger_fold(late_check: bool):
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        name, bank = None, None
-
-        def final(bank_name, state):
-            # Closed accounts keep their last seq, so that an older command still counts as late.
-            return [
-                ("final" if a in state.accounts else "closed", None, bank_name, a, None, None, None, state.accounts.get(a), last)
-                for a, last in state.last_seq.items()
-            ]
+        lowest = min([*self.freed[:1], self.next_fresh])
+        if lowest > LAST_ACCOUNT:
+            return None
+        self.held.add(lowest)
+        return str(lowest)
 
-        for b in batches:
-            out = []
-            cols = [b[c].tolist() for c in ("bank", "__lane", "__opening", "seq", "code", "account", "amount", "balance")]
-            for bk, lane, opening, seq, code, account, amount, balance in zip(*cols):
-                if (bk, lane) != name:
-                    if bank is not None:
-                        out.extend(final(name[0], bank))
-                    name, bank = (bk, lane), Bank()
-                if opening == RESERVED:
-                    bank.reserve(account)
-                    continue
-                if opening:
-                    if balance is None:
-                        bank.last_seq[account] = int(seq)
-                    else:
-                        bank.open(account, balance, int(seq))
-                    continue
-                amt = None if amount is None or (isinstance(amount, float) and pd.isna(amount)) else amount
-                acct, outcome, reason, bal = apply_command(bank, code, account, amt, int(seq), late_check)
-                out.append(("command", int(seq), bk, acct, code, outcome, reason, bal, None))
-            yield pd.DataFrame(out, columns=LEDGER_OUT.fieldNames())
-        if bank is not None:
-            yield pd.DataFrame(final(name[0], bank), columns=LEDGER_OUT.fieldNames())
 
-    return fold
+def apply_command(balance: Decimal | None, code: str, amount: Decimal | None) -> tuple[str, str | None, Decimal | None]:
+    """(outcome, reason, balance after) of a command on an account with ``balance``, null where it isn't open."""
+    if amount is not None and amount < 0:
+        return "refused", "negative_amount", balance
+    if balance is None:
+        return "refused", "no_account", None
+    if code == "AD":
+        return "ok", None, balance + amount
+    if code == "AW":
+        return ("refused", "insufficient_funds", balance) if balance < amount else ("ok", None, balance - amount)
+    if code == "AR":
+        return ("refused", "not_empty", balance) if balance else ("ok", None, None)
+    return "ok", None, balance
+
+
+def _fold_numbers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Give a number to each opening; rows without a code are accounts open from the start."""
+    bank, numbers = None, Numbers()
+    for rows in batches:
+        given = []
+        for name, seq, code, account in zip(*(rows[c].tolist() for c in ("bank", "seq", "code", "account"))):
+            if name != bank:
+                bank, numbers = name, Numbers()
+            if code == "AC":
+                given.append((seq, name, numbers.give()))
+            elif code == "AR":
+                numbers.release(account)
+            else:
+                numbers.take(account)
+        yield pd.DataFrame(given, columns=["seq", "bank", "account"])
+
+
+def _fold_accounts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Apply the commands of each account; rows without a code hold its balance at the start."""
+    key, balance = None, None
+    final = lambda: [] if balance is None else [("final", None, *key, None, None, None, balance)]
+    for rows in batches:
+        out = []
+        for bank, account, seq, code, amount, start in zip(*(rows[c].tolist() for c in ("bank", "account", "seq", "code", "amount", "balance"))):
+            if (bank, account) != key:
+                out += final()
+                key, balance = (bank, account), None
+            if code is None:
+                balance = start
+                continue
+            if code == "AC":
+                outcome, reason, balance = "ok", None, Decimal("0.00")
+            else:
+                outcome, reason, balance = apply_command(balance, code, amount)
+            out.append(("command", seq, bank, account, code, outcome, reason, balance))
+        yield pd.DataFrame(out, columns=LEDGER_OUT.fieldNames())
+    yield pd.DataFrame(final(), columns=LEDGER_OUT.fieldNames())
 
 
 def opening_accounts(snapshot: DataFrame) -> DataFrame:
@@ -405,40 +369,51 @@ def opening_accounts(snapshot: DataFrame) -> DataFrame:
     return snapshot.where(F.col("bank").isNotNull()).groupBy("bank", "account").agg(F.max("balance").alias("balance"))
 
 
-def run_ledger(
-    commands: DataFrame, opening: DataFrame, late_check: bool = False, partitions: int | None = None
-) -> DataFrame:
-    """Fold ledger commands (seq, bank, code, account, amount) per bank in seq order.
+def run_ledger(commands: DataFrame, opening: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Apply ledger commands (seq, bank, code, account, amount) in seq order, each account on its own.
 
-    ``opening`` (bank, account, balance[, last_seq]) is the state before the first command. Returns
-    one 'command' row per command (outcome, reason, balance after) and one 'final' row per
-    account open at the end; 'closed' rows keep the last seq of accounts closed since.
+    ``opening`` (bank, account, balance) is the state before the first command. Returns one 'command' row per
+    command (outcome, reason, balance after) and one 'final' row per account open at the end.
 
-    Opening an account takes the lowest free number of its bank, so it depends on all earlier openings and
-    closings there. An account that is open from the start and that no command asks to close depends on
-    nothing but its own commands: it is a fold of its own, and its bank only knows its number as taken.
+    Opening an account takes the lowest free number of its bank, so it depends on which closings succeeded there
+    before, and these depend on balances. The two are worked out in turns: numbers are given out as if the closings
+    of the last turn were right, then the accounts that someone asks to close are followed alone. A turn
+    settles every closing up to the first that was wrong before, so the turns end; closings rarely hang on one another,
+    and few are needed. Only openings and successful closings of a bank ever meet in one task.
     """
-    closing = commands.where(F.col("code") == "AR").select("bank", "account").distinct()
-    steady = opening.where("balance IS NOT NULL").join(closing, ["bank", "account"], "left_anti").select("bank", "account")
-    steady = steady.distinct().withColumn("__lane", F.col("account"))
-    in_lanes = lambda rows: rows.join(steady, ["bank", "account"], "left").withColumn("__lane", F.coalesce("__lane", F.lit("")))
-    open_rows = opening.select(
-        "bank", "account", F.col("balance").cast(MONEY).alias("balance"),
-        F.coalesce(F.col("last_seq") if "last_seq" in opening.columns else F.lit(None), F.lit(-1)).cast("long").alias("seq"),
-        F.lit(None).cast("string").alias("code"), F.lit(None).cast(MONEY).alias("amount"),
-        F.lit(OPENED).alias("__opening"),
-    )
-    reserved = open_rows.join(steady, ["bank", "account"], "left_semi").withColumns({"__opening": F.lit(RESERVED), "__lane": F.lit("")})
-    cmd_rows = commands.select(
-        "bank", "account", F.lit(None).cast(MONEY).alias("balance"), F.col("seq").cast("long"), "code",
-        F.col("amount").cast(MONEY), F.lit(0).alias("__opening"),
-    )
+    ensure_checkpoint_dir(commands.sparkSession)
     n = partitions or int(commands.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = in_lanes(open_rows.unionByName(cmd_rows)).unionByName(reserved)
-    ordered = rows.repartition(n, "bank", "__lane").sortWithinPartitions(
-        "bank", "__lane", F.col("__opening").desc(), "seq"
+    key = ["bank", "account"]
+    commands = commands.select("seq", *key, "code", F.col("amount").cast(MONEY).alias("amount")).checkpoint()
+    start = opening.where("balance IS NOT NULL").select(F.lit(-1).cast("long").alias("seq"), *key, F.lit(None).cast("string").alias("code"), "balance")
+    openings, others = commands.where("code = 'AC'").drop("account"), commands.where("code <> 'AC'")
+
+    def numbered(closed: DataFrame) -> DataFrame:
+        events = openings.withColumn("account", F.lit(None).cast("string")).unionByName(closed, True).unionByName(start, True)
+        events = events.select("bank", "seq", "code", "account").repartition(n, "bank").sortWithinPartitions("bank", "seq")
+        return events.mapInPandas(_fold_numbers, NUMBERS_OUT).withColumn("code", F.lit("AC"))
+
+    def followed(given: DataFrame, rows: DataFrame, balances: DataFrame) -> DataFrame:
+        events = given.where("account IS NOT NULL").unionByName(rows, True).unionByName(balances, True)
+        return events.repartition(n, *key).sortWithinPartitions(*key, "seq").mapInPandas(_fold_accounts, LEDGER_OUT)
+
+    asked = others.where("code = 'AR'").select(key).distinct()
+    only = lambda rows: rows.join(asked, key, "left_semi")
+    closable, closable_start = only(others).checkpoint(), only(start)
+    closed = others.where("false").select("seq", *key, "code")
+    while True:
+        found = followed(only(numbered(closed)), closable, closable_start).where("code = 'AR' AND outcome = 'ok'")
+        found = found.select("seq", *key, "code").checkpoint()
+        changed = found.select("seq").exceptAll(closed.select("seq")).union(closed.select("seq").exceptAll(found.select("seq")))
+        if changed.isEmpty():
+            break
+        closed = found
+    given = numbered(closed).checkpoint()
+    full = given.where("account IS NULL").select(
+        F.lit("command").alias("kind"), "seq", "bank", "account", "code", F.lit("refused").alias("outcome"), F.lit("bank_full").alias("reason"),
+        F.lit(None).cast(MONEY).alias("balance"),
     )
-    return ordered.mapInPandas(_ledger_fold(late_check), LEDGER_OUT)
+    return followed(given, others, start).unionByName(full)
 
 
 def ledger_commands(log: DataFrame, parsed: DataFrame, admitted: DataFrame) -> DataFrame:
@@ -460,7 +435,7 @@ def ledger_bank(node: Column) -> tuple[Column, Column]:
     return F.when(opening | local, node_host).otherwise(F.col("host")).alias("bank"), (~opening & (F.col("port") != DEFAULT_PORT)).alias("unreachable")
 
 
-def replay(log: DataFrame, snapshot: DataFrame, late_check: bool = False) -> dict[str, DataFrame]:
+def replay(log: DataFrame, snapshot: DataFrame) -> dict[str, DataFrame]:
     """The whole chain: distinct seqs, rate limit, parse, route, ledger fold.
 
     Returns ``requests`` (distinct log rows that reach the chain), ``admitted``, ``parsed``,
@@ -474,13 +449,13 @@ def replay(log: DataFrame, snapshot: DataFrame, late_check: bool = False) -> dic
     admitted = rate_limit(requests).checkpoint()
     parsed = parse_commands(requests)
     cmds = ledger_commands(distinct, parsed, admitted)
-    folded = run_ledger(cmds.where(~F.col("unreachable")), opening_accounts(snapshot), late_check).checkpoint()
+    folded = run_ledger(cmds.where(~F.col("unreachable")), opening_accounts(snapshot)).checkpoint()
     unreachable = cmds.where("unreachable").select(
         "seq", "bank", "account", "code", F.lit("unreachable").alias("outcome"), F.lit(None).cast("string").alias("reason"),
         F.lit(None).cast(MONEY).alias("balance"),
     )
     outcomes = folded.where(F.col("kind") == "command").select(*unreachable.columns).unionByName(unreachable)
-    final = folded.where(F.col("kind") == "final").select("bank", "account", "balance", "last_seq")
+    final = folded.where(F.col("kind") == "final").select("bank", "account", "balance")
     return {"requests": requests, "admitted": admitted, "parsed": parsed, "commands": outcomes, "final": final}
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -128,6 +129,34 @@ def test_ledger_matches_brute_force(spark, sf01):
     assert all(v >= 0 for v in final.values())
 
 
+def test_busy_bank_matches_brute_force(spark):
+    """Made-up commands, half of them at one bank with few numbers in use, so that closed numbers are soon given out again."""
+    draw = random.Random(4)
+    rows = []
+    for seq in range(3_000):
+        code = draw.choice(["AC", "AD", "AW", "AR", "AR", "AB"])
+        account = None if code == "AC" else str(10_000 + int(draw.expovariate(0.05)))
+        amount = Decimal(draw.choice(["-1", "0", "2", "2"])) if code in ("AD", "AW") else None
+        rows.append((seq, code, account, amount, draw.choice(["b1", "b1", "b2", "b3"])))
+    opening = {("b1", str(n)): Decimal(n % 3) for n in range(10_000, 10_040, 2)} | {("b4", "10000"): Decimal(1)}
+    names = ["seq", "code", "account", "amount", "bank"]
+    want, banks = _brute_ledger([dict(zip(names, r), unreachable=False) for r in rows], opening)
+    assert sum(code == "AR" and want[seq][0] == "ok" for seq, code, *_ in rows) > 100
+    commands = spark.createDataFrame(rows, "seq long, code string, account string, amount decimal(38,2), bank string")
+    start = spark.createDataFrame([(*k, v) for k, v in opening.items()], "bank string, account string, balance decimal(38,2)")
+    out = L.run_ledger(commands, start).collect()
+    assert {r.seq: (r.outcome, r.reason, r.balance) for r in out if r.kind == "command"} == want
+    assert {(r.bank, r.account): r.balance for r in out if r.kind == "final"} == {(b, a): v for b, held in banks.items() for a, v in held.items()}
+
+
+def test_a_full_bank_refuses(spark):
+    start = spark.range(10_000, 100_000).selectExpr("'b' AS bank", "CAST(id AS string) AS account", "CAST(0 AS decimal(38,2)) AS balance")
+    rows = [(1, "AC", None), (2, "AR", "77777"), (3, "AC", None), (4, "AC", None)]
+    commands = spark.createDataFrame([(*r, None, "b") for r in rows], "seq long, code string, account string, amount decimal(38,2), bank string")
+    out = L.run_ledger(commands, start).where("kind = 'command'").orderBy("seq").collect()
+    assert [(r.account, r.reason) for r in out] == [(None, "bank_full"), ("77777", None), ("77777", None), (None, "bank_full")]
+
+
 def test_fifty_deposits(spark):
     cmds = [(1, "AC", None, None, "10.0.0.1")] + [(i + 2, "AD", "10000", Decimal("10"), "10.0.0.1") for i in range(50)]
     df = spark.createDataFrame(cmds, "seq long, code string, account string, amount decimal(38,2), bank string")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 import os
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -26,21 +25,6 @@ def test_amount_with_too_many_digits_is_bad(spark):
     assert L.parse_commands(log).first().error_code == "bad_amount"
 
 
-def _fold(spark, commands, opening):
-    commands = spark.createDataFrame(commands, "seq long, bank string, code string, account string, amount decimal(38,2)")
-    opening = spark.createDataFrame(opening, "bank string, account string, balance decimal(38,2), last_seq long")
-    return L.run_ledger(commands, opening, late_check=True).collect()
-
-
-def test_late_only_after_a_higher_seq_of_the_same_account(spark):
-    big = 9_007_199_254_740_993
-    first = _fold(spark, [(big, "b", "AR", "20000", None)], [("b", "20000", Decimal(0), None), ("b", "20001", Decimal(5), None)])
-    assert [r.seq for r in first if r.kind == "command"] == [big]
-    state = [(r.bank, r.account, r.balance, r.last_seq) for r in first if r.kind != "command"]
-    later = _fold(spark, [(7, "b", "AC", None, None), (8, "b", "AD", "20000", Decimal(1))], state)
-    assert {r.seq: r.outcome for r in later if r.kind == "command"} == {7: "ok", 8: "late"}
-
-
 def test_rate_limit_is_the_same_in_every_time_zone(spark):
     """Two requests an hour apart on the clock, on the night when New York's clocks change."""
     rows = [(1, datetime.datetime(2026, 3, 8, 1, 59, 30), "1.1.1.1:5"), (2, datetime.datetime(2026, 3, 8, 3, 0, 10), "1.1.1.1:5")]
