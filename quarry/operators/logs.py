@@ -25,13 +25,17 @@ MAX_SERIES_LIMIT = 5000
 # ---------------------------------------------------------------- lines and parsing
 
 
+def filled_lines(raw: DataFrame) -> DataFrame:
+    """Every line without white space around it, unless nothing is left."""
+    return raw.select("source", "line_no", LT.strip_ws(F.col("line")).alias("line")).where(F.col("line") != "")
+
+
 def clean_lines(raw: DataFrame) -> DataFrame:
     """One row per distinct (source, line_no) whose stripped line is not empty.
 
     A re-shipped line occurs twice with the same text, so one copy is kept.
     """
-    stripped = raw.select("source", "line_no", LT.strip_ws(F.col("line")).alias("line"))
-    return stripped.where(F.col("line") != "").dropDuplicates(["source", "line_no"])
+    return filled_lines(raw).dropDuplicates(["source", "line_no"])
 
 
 def line_timestamps(lines: DataFrame) -> DataFrame:
@@ -164,13 +168,16 @@ def number_events(events: DataFrame, start: int = 1) -> DataFrame:
     return with_block_index(events, "source", "line_no", ["position"], col="event_id", start=start)
 
 
-def store_rows(numbered: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Stored-event rows: severity events get msg_id and msg_values; metric events keep value."""
-    templated = numbered.withColumn(
-        "template", F.when(F.col("msg").isNotNull(), LT.template_text(F.col("msg")))
-    ).withColumn("msg_values", F.when(F.col("msg").isNotNull(), LT.template_values(F.col("msg"))))
-    joined = templated.join(dictionary.select("template", "msg_id"), "template", "left")
-    return joined.select(
+def store_rows(events: DataFrame, dictionary: DataFrame, start: int = 1) -> DataFrame:
+    """Stored-event rows of parsed events, numbered from ``start``: messages get msg_id and msg_values, metrics keep value.
+
+    Only messages are joined with the dictionary; metrics, which have none, would all meet in one task.
+    """
+    message = F.col("msg")
+    templated = events.where(message.isNotNull()).withColumns({"template": LT.template_text(message), "msg_values": LT.template_values(message)})
+    messages = templated.join(dictionary.select("template", "msg_id"), "template", "left").drop("template")
+    rows = number_events(messages.unionByName(events.where(message.isNull()), allowMissingColumns=True), start)
+    return rows.select(
         "event_id",
         "source",
         "line_no",
@@ -197,8 +204,7 @@ def ingest_events(lines: DataFrame, variables: Sequence[str] | None = None) -> t
     # The dictionary depends only on the order of first occurrence, not on event ids, so it is
     # built from the same parsed rows as the numbering, not from the numbered events.
     dictionary = template_dictionary(templated_with_time(good))
-    numbered = number_events(good)
-    return store_rows(numbered, dictionary), dictionary, bad
+    return store_rows(good, dictionary), dictionary, bad
 
 
 def templated_with_time(events: DataFrame) -> DataFrame:
