@@ -8,7 +8,7 @@ string. Arrays are exploded on the executors; only the small table of file names
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 GUEST_FIELDS = {
@@ -19,6 +19,16 @@ GUEST_FIELDS = {
 }
 
 
+def holds_one_array(text: Column) -> Column:
+    """Whether a text is one JSON array and nothing else; readers of JSON stop at its end and miss what follows.
+
+    Text behind the array breaks a list or an object around it. A closing bracket of one kind fits only one of them.
+    """
+    listed = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    named = F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(F.regexp_like(text, F.lit(r"^\s*\[")) & listed & named, F.lit(False))
+
+
 def _files(spark: SparkSession, path: str) -> DataFrame:
     """Every file with its text; readers leave out files of no bytes, only the list of files has them."""
     texts = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
@@ -37,7 +47,7 @@ def read_json_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     number, their 0-based index in the array, the guest fields ('' when absent) and the birth date.
     """
     raw = _files(spark, path).withColumn(
-        "arr", F.when(F.col("value").rlike(r"(?s)^\s*\[.*\]\s*\z"), F.from_json("value", "array<map<string,string>>"))
+        "arr", F.when(holds_one_array(F.col("value")), F.from_json("value", "array<map<string,string>>"))
     )
     reason = (
         F.when(F.btrim(F.col("value")) == "", F.lit("empty_file"))
@@ -72,9 +82,7 @@ def event_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     decimal(18,2), null when absent, empty or not a number; message values are decoded from the
     JSON text they are stored in, keeping leading zeros.
     """
-    # from_json wraps a lone object into an array; a document must itself be an array.
-    is_array = F.btrim(F.col("value")).startswith("[")
-    parsed = docs.withColumn("__arr", F.when(is_array, F.from_json("value", EVENT_DOC)))
+    parsed = docs.withColumn("__arr", F.when(holds_one_array(F.col("value")), F.from_json("value", EVENT_DOC)))
     rejected = parsed.where(F.col("__arr").isNull()).select("value")
     events = parsed.where(F.col("__arr").isNotNull()).select(F.sha2("value", 256).alias("document"), F.inline("__arr"))
     return (

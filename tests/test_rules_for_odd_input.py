@@ -46,9 +46,19 @@ def test_guest_rules_know_all_white_space(spark):
 
 def test_json_files_of_no_bytes_or_with_trailing_text_are_rejected(spark, tmp_path):
     guest = '[{"firstName": "A", "dateOfBirth": "31.12.1990"}]'
-    for name, text in (("a", ""), ("b", guest + " trailing"), ("c", guest)):
+    for name, text in (("a", ""), ("b", guest + " trailing"), ("c", guest), ("d", f"{guest} {guest}")):
         with open(os.path.join(tmp_path, f"{name}.json"), "w") as file:
             file.write(text)
     rows, rejected = JA.read_json_records(spark, str(tmp_path))
     assert [(r.file_no, r.first_name, r.date_of_birth) for r in rows.collect()] == [(2, "A", None)]
-    assert {r.file_no: r.reason for r in rejected.collect()} == {0: "empty_file", 1: "broken_json"}
+    assert {r.file_no: r.reason for r in rejected.collect()} == {0: "empty_file", 1: "broken_json", 3: "broken_json"}
+
+
+def test_only_one_whole_array_counts(spark):
+    """Made-up documents: text, a second array or a bracket behind the first one refuses the document."""
+    good = ['[{"time": "2026-03-02 10:00:00", "event": "a] }"}]', " [] \n", '[{"event": "x", "value": "1"}, {"event": "y"}]']
+    bad = [good[0] + end for end in (" junk", " [{}]", ", []", "]", "}", "] junk", "} junk")] + ['{"event": "a"}', "", "[{", '[{"event": 1]}', "1"]
+    docs = spark.createDataFrame([(text,) for text in good + bad], "value string")
+    events, rejected = JA.load_event_json(docs)
+    assert sorted(r.value for r in rejected.collect()) == sorted(bad)
+    assert sorted(r.event for r in events.collect()) == ["a] }", "x", "y"]
