@@ -18,18 +18,19 @@ from pyspark.sql import functions as F
 from quarry.llm import bytetext
 from quarry.sources.tables import Tables
 
-#: The sample: so many labelled documents of each language, and so many characters of each.
-SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 64, 600
-#: Places, spread over a long text, that its characters come from.
-SAMPLE_PLACES = 6
+#: The sample of each language: at most so many labelled documents, and no further one from so many characters on.
+SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 64, 40_000
+#: Longer texts are taken only where a language has no others.
+SAMPLE_TEXT = 10_000
 #: Texts are parsed side by side in stretches of so many bytes; a phrase ends with its stretch.
 STRETCH = 256
 UNKNOWN = "und"
 
 
 def letters(text_col: str) -> F.Column:
-    """Lower-case letters of a text, all else between them as one space."""
-    return F.trim(F.regexp_replace(F.lower(text_col), r"[^\p{L}\p{M}]+", " "))
+    """Lower-case letters of a text and the marks on them, all else between them as one space; nothing if it has no letter."""
+    found = F.trim(F.regexp_replace(F.lower(text_col), r"[^\p{L}\p{M}]+", " "))
+    return F.when(F.regexp_like(text_col, F.lit(r"\p{L}")), found).otherwise("")
 
 
 def suffix_automaton(text: bytes) -> list[dict[int, int]]:
@@ -110,24 +111,24 @@ class Parser:
         return np.stack([np.bincount(text, line, len(sizes)) for line in counts], 1)
 
 
-def spread_characters(text: F.Column, characters: int) -> F.Column:
-    """A short text itself; of a longer one, so many characters in equal parts from its start to its end."""
-    each = max(1, characters // SAMPLE_PLACES)
-    first = lambda k: F.floor(k * (F.length(text) - each) / (SAMPLE_PLACES - 1)).cast("int") + 1
-    parts = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_PLACES - 1)), lambda k: F.substring(text, first(k), F.lit(each)))
-    return F.when(F.length(text) <= characters, text).otherwise(F.array_join(parts, " "))
-
-
 def labelled_sample(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, characters: int = SAMPLE_CHARACTERS) -> dict[str, bytes]:
-    """Some text of each language from rows of (id, text, lang); rows without a language or letters give none."""
-    ranked = docs.where("lang IS NOT NULL").select("id", "lang", F.row_number().over(W.partitionBy("lang").orderBy(F.xxhash64("id"), "id")).alias("rank"))
-    drawn = ranked.where(F.col("rank") <= documents).select("id", "lang")
-    texts = docs.join(F.broadcast(drawn), ["id", "lang"]).select("id", "lang", letters("text").alias("text")).where("text <> ''")
-    texts = texts.withColumn("text", spread_characters(F.col("text"), characters))
+    """Whole texts of each language from rows of (id, text, lang); rows without a language or letters give none.
+
+    Texts are drawn by the hash of their id until they have ``characters`` characters, at least one for each
+    language. Repeated rows are drawn once.
+    """
+    usable = docs.where(F.col("lang").isNotNull() & F.regexp_like("text", F.lit(r"\p{L}")))
+    keyed = lambda df: df.withColumn("key", F.xxhash64("id", "text"))
+    length = F.length("text").alias("length")
+    order = W.partitionBy("lang").orderBy(F.greatest("length", F.lit(SAMPLE_TEXT)), "key")
+    first = keyed(usable).select("lang", "key", length).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= documents)
+    before = F.sum("length").over(order.rowsBetween(W.unboundedPreceding, -1))
+    drawn = first.dropDuplicates(["lang", "key"]).withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < characters)
+    texts = keyed(usable).join(F.broadcast(drawn.select("lang", "key")), ["lang", "key"]).dropDuplicates(["lang", "key"])
     samples: dict[str, list[str]] = {}
-    for row in texts.orderBy("lang", "id", "text").collect():
+    for row in texts.select("lang", letters("text").alias("text")).orderBy("lang", "key").collect():
         samples.setdefault(row.lang, []).append(row.text)
-    return {language: " ".join(found[:documents]).encode() for language, found in samples.items()}
+    return {language: " ".join(found).encode() for language, found in samples.items()}
 
 
 def _parsed(parser):
@@ -163,7 +164,7 @@ def predict_languages(docs: DataFrame, samples: dict[str, bytes], text_col: str
     clearly best. phrase_bytes is the mean length of its phrases; text in no language has short ones.
     """
     model = docs.sparkSession.sparkContext.broadcast(Parser(samples))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carried or docs.columns]).alias("row"), F.coalesce(letters(text_col), F.lit("")).alias("letters"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carried or docs.columns]).alias("row"), letters(text_col).alias("letters"))
     schema = f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double, phrase_bytes double"
     return rows.mapInArrow(_parsed(model), schema)
 

@@ -51,17 +51,21 @@ def demand_time(reached: Column, trend: Column) -> Column:
     return F.coalesce(2 * reached / F.nullif(level + F.sqrt(level * level + 4 * trend * reached), F.lit(0.0)), F.lit(0.0))
 
 
+def _row_keys(id_col: str, text_col: str, source_col: str) -> list[Column]:
+    return [F.xxhash64(id_col, source_col).alias("row_key"), F.xxhash64(text_col).alias("text_key")]
+
+
 def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", whole: bool = False, **mix) -> DataFrame:
     """How many words of each document the mix takes, and when.
 
-    Returns per row: id, text_key (hash of the text), size (words), source_size, target (words of its
+    Returns per row: id, row_key and text_key (hashes of id and source and of the text), size (words), source_size, target (words of its
     source in the mix), taken (words of it, repeats counted) and positions (training time from 0 to 1
     of each copy). Passes over a source follow the hash of the ids and stop at the target, so at most
     one copy per source is a part of its document. With ``whole`` none is: each source ends with the
     copy whose end is nearest to the target, and gives one copy at least. A null text has no words and no position; null
     sources are one source, ordered last. Repeated rows count each. ``mix`` goes to source_targets.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(text_col).alias("text_key"), F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), *_row_keys(id_col, text_col, source_col), F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     rows = staged(rows.withColumn("order", F.xxhash64("id", "text_key")), "sizes")
     targets = staged(source_targets(rows, **mix), "targets").withColumnRenamed("source", "of")
     rows = rows.join(targets, F.col("source").eqNullSafe(F.col("of"))).withColumn("part", F.pmod("order", F.lit(PARTS)))
@@ -82,6 +86,7 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     reached = lambda c: (c["turn"] * F.col("source_size") + F.col("begin") + c["words"] / 2) / F.greatest("target", F.lit(1.0))
     return rows.withColumn("copies", copies).select(
         F.col("id").alias(id_col),
+        "row_key",
         "text_key",
         "size",
         "source_size",
@@ -96,13 +101,16 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A copy that the target cuts short holds the first words of its text; with ``whole`` there is none.
     """
-    plan = mixing_plan(docs, id_col, text_col, source_col, whole, **mix).where("taken > 0").dropDuplicates([id_col, "text_key"])
-    plan = plan.select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key"), F.col("size").alias("_size"), F.explode("positions").alias("_copy"))
-    rows = docs.join(plan, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_key")))
+    plan = mixing_plan(docs, id_col, text_col, source_col, whole, **mix).where("taken > 0").groupBy("row_key", "text_key")
+    plan = plan.agg(F.max("size").alias("size"), F.min(id_col).alias("id"), F.flatten(F.collect_list("positions")).alias("copies"))
+    plan = plan.select("row_key", "text_key", "size", "id", F.explode("copies").alias("copy"))
+    # Repeated rows are one row that has the copies of all.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *_row_keys(id_col, text_col, source_col))
+    rows = rows.dropDuplicates(["row_key", "text_key"]).join(plan, ["row_key", "text_key"]).select("row.*", F.struct("size", "id", "copy").alias("_mix"))
     words = F.regexp_extract_all(text_col, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    part = F.array_join(F.slice(words, 1, F.col("_copy.words").cast("int")), "")
-    rows = rows.withColumn(text_col, F.when(F.col("_copy.words") < F.col("_size"), part).otherwise(F.col(text_col)))
-    return rows.orderBy("_copy.position", "_id").select(docs.columns)
+    part = F.array_join(F.slice(words, 1, F.col("_mix.copy.words").cast("int")), "")
+    rows = rows.withColumn(text_col, F.when(F.col("_mix.copy.words") < F.col("_mix.size"), part).otherwise(F.col(text_col)))
+    return rows.orderBy("_mix.copy.position", "_mix.id").select(docs.columns)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -128,6 +128,8 @@ def test_languages_of_unseen_texts(texts, frame):
     assert all(got[i].lang_pred == lang for i, text, lang, _ in texts[30:60] if len(text) > 40)
     assert {got[i].lang_pred for i in (77, 78, 79, 82)} == {"und"}
     assert all(0 <= r.score <= 1 for r in got.values())
+    # Marks without a letter, as in many emoji, are in no language.
+    assert language.predict_languages(frame([(1, "❤️ 12", None, None)]), samples).first().lang_pred == "und"
     assert {r.lang_pred for r in language.predict_languages(docs, {}).collect()} == {"und"}
 
 
@@ -139,6 +141,13 @@ def test_languages_are_learned_behind_a_shared_header(texts, frame):
     assert all(got[i] == lang for i, text, lang, _ in texts[30:60] if len(text) > 40)
 
 
+def test_samples_are_whole_texts_of_rows_with_letters(spark):
+    """Made-up rows: most of one language are empty, one is repeated, and another language has only long texts."""
+    rows = [(k, "" if k else "abc def", "xx") for k in range(200)] + [(0, "abc def", "xx")] * 3 + [(300, "z" * 30_000, "yy"), (301, "y" * 50_000, "yy")]
+    samples = language.labelled_sample(spark.createDataFrame(rows, "id long, text string, lang string"), characters=20_000)
+    assert samples == {"xx": b"abc def", "yy": b"z" * 30_000}
+
+
 def test_phrases_are_longest_matches():
     sample = "the cat sat on the mat and the dog"
     parser = language.Parser({"en": sample.encode()})
@@ -154,7 +163,7 @@ def test_phrases_are_longest_matches():
 
 
 def test_mix_reaches_its_targets(texts, frame):
-    docs = frame([*texts, texts[1]])
+    docs = frame([*texts, texts[1], texts[2], texts[2]])
     plan = mixing.mixing_plan(docs).collect()
     source = {i: s for i, _, _, s in texts}
     size, taken, target = Counter(), Counter(), {}
@@ -167,12 +176,12 @@ def test_mix_reaches_its_targets(texts, frame):
     assert all(abs(taken[s] - target[s]) <= 0.5 and target[s] <= 2 * size[s] for s in target)
     level = {s: target[s] / w for s, w in zip(["s0", "s1", "s2", None], (3, 1, 2, 3)) if target[s] < 2 * size[s] - 1e-6}
     assert max(level.values()) - min(level.values()) < 1e-6 * max(level.values())
-    mixed = mixing.mixed_documents(frame(texts))
+    mixed = mixing.mixed_documents(docs)
     words = Counter()
     for r in mixed.collect():
         words[r.source] += len(WORD.findall(r.text))
     first = Counter()
-    for r in mixing.mixing_plan(frame(texts)).collect():
+    for r in plan:
         first[source[r.doc_id]] += r.taken
     assert words == +first and mixed.columns == docs.columns
 
