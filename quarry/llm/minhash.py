@@ -53,11 +53,17 @@ def set_keys(sets: list[np.ndarray]) -> np.ndarray:
     return bytetext.mix(np.array([bytetext.mix(s).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64)).view(np.int64)
 
 
-def fewest_equal(similarity: float) -> int:
+def band_keys(rows: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each band of sketches (rows); bands have ``BAND_ROWS`` coordinates."""
+    pairs = bytetext.mix(np.ascontiguousarray(rows).view(np.uint64)).reshape(len(rows), -1, BAND_ROWS // 2)
+    return bytetext.mix(pairs.sum(2, dtype=np.uint64) + np.arange(pairs.shape[1], dtype=np.uint64)).view(np.int64)
+
+
+def fewest_equal(similarity: float, coordinates: int = COORDINATES) -> int:
     """Equal coordinates that a pair of this similarity falls short of no more often than it shares no band."""
-    missed, below, equal = (1 - similarity**BAND_ROWS) ** (COORDINATES // BAND_ROWS), 0.0, 0
-    while equal < COORDINATES:
-        below += math.comb(COORDINATES, equal) * similarity**equal * (1 - similarity) ** (COORDINATES - equal)
+    missed, below, equal = (1 - similarity**BAND_ROWS) ** (coordinates // BAND_ROWS), 0.0, 0
+    while equal < coordinates:
+        below += math.comb(coordinates, equal) * similarity**equal * (1 - similarity) ** (coordinates - equal)
         if below > missed:
             break
         equal += 1
@@ -137,6 +143,42 @@ def _chunked(rows: DataFrame, chunks: Column) -> DataFrame:
     return rows.withColumns({"i": F.least("chunk", "other"), "j": F.greatest("chunk", "other")}).drop("chunks", "chunk", "other")
 
 
+def sketch_clusters(nodes: DataFrame, banded: DataFrame, least: float) -> DataFrame:
+    """(node, component) of the sets whose sketches agree in a share ``least`` of their coordinates, directly or through others.
+
+    ``nodes`` has set_key and marks, ``banded`` a row (set_key, bucket) for each band of a set. Sets that share no band
+    are not compared.
+    """
+    buckets = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_key")).alias("members")).where("n > 1")
+    # Near copies meet in many bands: of the buckets with the same members, one is enough.
+    buckets = buckets.groupBy("n", "members").agg(F.min("bucket").alias("bucket"))
+    met = _chunked(banded.join(buckets, "bucket"), F.ceil(F.col("n") / GROUP_SKETCHES))
+    met = met.join(nodes.select("set_key", "marks"), "set_key").select("bucket", "i", "j", "set_key", "marks")
+    return connected_components(met.groupBy("bucket", "i", "j").applyInArrow(_alike(least), "a long, b long"))
+
+
+def linked_sets(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """(node, component) of the sets that whole shingle sets link, compared inside each component of ``members``.
+
+    ``docs`` has id, text and text_key; ``members`` has component, n_shingles, and id and text_key of one text of each set.
+    """
+    totals = members.groupBy("component").agg(F.sum("n_shingles").alias("n"))
+    members = _chunked(members.join(totals, "component"), F.ceil(F.col("n") / GROUP_SHINGLES))
+    members = members.select("component", "i", "j", F.col("id").alias("member"), F.col("text_key").alias("member_key"))
+    texts = docs.join(members, F.col("id").eqNullSafe(F.col("member")) & (F.col("text_key") == F.col("member_key")))
+    links = texts.select("component", "i", "j", "text").groupBy("component", "i", "j").applyInArrow(_linked(width, percent), "a long, b long")
+    return connected_components(links)
+
+
+def distinct_sets(signed: DataFrame, *columns: str) -> DataFrame:
+    """One row per non-empty set of shingles: set_key, id and text_key of one of its texts, n_shingles and ``columns``."""
+    return signed.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("id").alias("id"),
+        F.coalesce(F.min_by("text_key", "id"), F.min("text_key")).alias("text_key"),
+        *[F.first(c).alias(c) for c in ("n_shingles", *columns)],
+    )
+
+
 def _linked_texts(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Signatures of all rows of (id, text, text_key), one node per set of shingles, and (set_key, component) of the linked ones.
 
@@ -148,33 +190,13 @@ def _linked_texts(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame,
         docs.mapInArrow(_signatures(width), f"id {kind}, text_key long, n_shingles long, set_key long, sketch binary, marks binary"),
         "signatures",
     )
-    nodes = signed.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("id").alias("id"),
-        F.coalesce(F.min_by("text_key", "id"), F.min("text_key")).alias("text_key"),
-        F.first("n_shingles").alias("n_shingles"),
-        F.first("sketch").alias("sketch"),
-        F.first("marks").alias("marks"),
-    )
-    nodes = staged(nodes, "sets")
-
+    nodes = staged(distinct_sets(signed, "sketch", "marks"), "sets")
     size = 4 * BAND_ROWS
     band = lambda k: F.xxhash64(k, F.substring("sketch", k * size + 1, F.lit(size)))
     banded = nodes.select("set_key", F.explode(F.transform(F.sequence(F.lit(0), F.lit(COORDINATES // BAND_ROWS - 1)), band)).alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_key")).alias("members")).where("n > 1")
-    # Near copies meet in many bands: of the buckets with the same members, one is enough.
-    buckets = buckets.groupBy("n", "members").agg(F.min("bucket").alias("bucket"))
-    met = _chunked(banded.join(buckets, "bucket"), F.ceil(F.col("n") / GROUP_SKETCHES))
-    met = met.join(nodes.select("set_key", "marks"), "set_key").select("bucket", "i", "j", "set_key", "marks")
-    least = fewest_equal(percent / 100) / COORDINATES
-    clusters = connected_components(met.groupBy("bucket", "i", "j").applyInArrow(_alike(least), "a long, b long"))
-
+    clusters = sketch_clusters(nodes, banded, fewest_equal(percent / 100) / COORDINATES)
     members = clusters.withColumnRenamed("node", "set_key").join(nodes.drop("sketch", "marks"), "set_key")
-    totals = members.groupBy("component").agg(F.sum("n_shingles").alias("n"))
-    members = _chunked(members.join(totals, "component"), F.ceil(F.col("n") / GROUP_SHINGLES))
-    members = members.select("component", "i", "j", F.col("id").alias("member"), F.col("text_key").alias("member_key"))
-    texts = docs.join(members, F.col("id").eqNullSafe(F.col("member")) & (F.col("text_key") == F.col("member_key")))
-    links = texts.select("component", "i", "j", "text").groupBy("component", "i", "j").applyInArrow(_linked(width, percent), "a long, b long")
-    return signed, nodes, connected_components(links).withColumnRenamed("node", "set_key")
+    return signed, nodes, linked_sets(docs, members, width, percent).withColumnRenamed("node", "set_key")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -201,13 +223,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     )
 
 
-def copy_classes(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(text_key, copy_class) for each different text: near copies, as ``near_duplicates`` links them, share a class."""
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    signed, _, linked = _linked_texts(docs, width, percent)
-    return signed.select("text_key", "set_key").distinct().join(linked, "set_key", "left").select("text_key", F.coalesce("component", "set_key").alias("copy_class"))
-
-
 def unique_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``near_duplicates`` keeps, one for repeated rows; all columns stay."""
     kept = near_duplicates(docs, width, percent, id_col, text_col).where("kept").select(F.col(id_col).alias("_id")).distinct()

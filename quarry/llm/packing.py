@@ -3,7 +3,7 @@
 How pieces combine depends only on how many there are of each length, and lengths are bounded by the
 sequence. So the combinations are found on that short table, whatever the number of documents, and
 each piece then finds its place by its number among the pieces of its length. Where documents have an
-order, each stretch of it is packed on its own, so that sequences follow it.
+order, each task packs the stretches of it that it reads, so that sequences follow it and no token moves.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from quarry.sources.tables import Tables
 
 #: Parts in which the pieces of one length are numbered.
 PARTS = 1_024
-#: Consecutive documents that are packed together where they have an order.
-STRETCH = 8_192
+#: Full sequences that a stretch of documents is packed into where they have an order.
+STRETCH = 4_096
 
 
 def fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -94,18 +94,17 @@ def _pieces(ranks: bytes, end: int, capacity: int, with_ids: bool):
     return run
 
 
-PLAN = ["stretch", "slot", "first", "last", "each", "sequence", "base"]
+PLAN = ["slot", "first", "last", "each", "sequence", "base"]
 
 
 def _planned(capacity: int):
     def run(counts: pd.DataFrame) -> pd.DataFrame:
-        plan = sequence_plan(dict(zip(counts["length"].tolist(), counts["n"].tolist())), capacity)
-        return pd.DataFrame([(counts["stretch"].iloc[0], *row) for row in plan], columns=PLAN)
+        return pd.DataFrame(sequence_plan(dict(zip(counts["length"].tolist(), counts["n"].tolist())), capacity), columns=PLAN)
 
     return run
 
 
-def packed_documents(docs: DataFrame, capacity: int = 1_024, end: int = 2, ranks_path: str | None = None, with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text", order_col: str | None = None, stretch: int = STRETCH) -> DataFrame:
+def packed_documents(docs: DataFrame, capacity: int = 1_024, end: int = 2, ranks_path: str | None = None, with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenize documents and pack them into sequences of at most ``capacity`` tokens.
 
     Each document is its ids and the id ``end``. One that is longer than a sequence is cut into full
@@ -113,34 +112,22 @@ def packed_documents(docs: DataFrame, capacity: int = 1_024, end: int = 2, ranks
     0), start (ids before it), length, ids_crc32 (of its ids as little-endian 32-bit numbers), ids (those
     bytes, if ``with_ids``), sequence_id and offset, without gaps from 0. A null or empty text is its
     end id alone; rows may repeat and ids may be null. Further columns are not read.
-
-    ``order_col`` numbers the documents in the order of training. Every ``stretch`` numbers are then packed
-    on their own, and their sequences follow those of the numbers before.
     """
-    at = F.lit(0) if order_col is None else F.col(order_col)
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), at.cast("long").alias("at"))
-    schema = f"id {docs.schema['id'].dataType.simpleString()}, at long, piece int, start long, length long, ids_crc32 long, ids binary"
-    pieces = staged(docs.mapInArrow(_pieces(read_ranks(ranks_path), end, capacity, with_ids), schema), "pieces")
-
-    pieces = pieces.withColumn("stretch", F.floor(F.col("at") / stretch))
-    order = ["id", "piece", "ids_crc32", "start"] if order_col is None else ["at", "piece"]
-    part = F.pmod(F.xxhash64(*order), F.lit(PARTS)).cast("int") if order_col is None else F.lit(0)
-    parts = staged(pieces.groupBy("stretch", "length", part.alias("part")).agg(F.count("*").alias("n")), "lengths")
-    counts = parts.groupBy("stretch", "length").agg(F.sum("n").alias("n"))
-    plan = staged(counts.groupBy("stretch").applyInPandas(_planned(capacity), ", ".join(f"{n} long" for n in PLAN)), "plan")
-    used = plan.groupBy("stretch").agg(F.max(F.expr("sequence + (last - first) div each")).alias("used"))
-    starts = used.select("stretch", (F.sum("used").over(W.orderBy("stretch")) - F.col("used")).alias("before"))
-    plan = plan.join(starts, "stretch").withColumn("sequence", F.col("sequence") + F.col("before")).drop("before").withColumnRenamed("stretch", "of")
-
-    if order_col is None:
-        before = parts.select("length", "part", (F.sum("n").over(W.partitionBy("length").orderBy("part")) - F.col("n")).alias("before"))
-        number = F.col("before") + F.row_number().over(W.partitionBy("length", "part").orderBy(*order)) - 1
-        numbered = pieces.withColumn("part", part).join(before, ["length", "part"]).withColumn("number", number)
-        # The plan's size depends on the capacity, not on the documents.
-        plan = F.broadcast(plan)
-    else:
-        numbered = pieces.withColumn("number", F.row_number().over(W.partitionBy("stretch", "length").orderBy(*order)) - 1)
-    placed = numbered.join(plan, F.expr("stretch = of AND length = slot AND number >= first AND number < last"))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(0).cast("long").alias("at"))
+    pieces = staged(docs.mapInArrow(_pieces(read_ranks(ranks_path), end, capacity, with_ids), _piece_schema(docs)), "pieces")
+
+    order = ["id", "piece", "ids_crc32", "start"]
+    part = F.pmod(F.xxhash64(*order), F.lit(PARTS)).cast("int")
+    parts = staged(pieces.groupBy("length", part.alias("part")).agg(F.count("*").alias("n")), "lengths")
+    # One row for each length.
+    counts = parts.groupBy("length").agg(F.sum("n").alias("n"))
+    plan = staged(counts.groupBy().applyInPandas(_planned(capacity), ", ".join(f"{n} long" for n in PLAN)), "plan")
+
+    before = parts.select("length", "part", (F.sum("n").over(W.partitionBy("length").orderBy("part")) - F.col("n")).alias("before"))
+    number = F.col("before") + F.row_number().over(W.partitionBy("length", "part").orderBy(*order)) - 1
+    numbered = pieces.withColumn("part", part).join(before, ["length", "part"]).withColumn("number", number)
+    # The plan's size depends on the capacity, not on the documents.
+    placed = numbered.join(F.broadcast(plan), F.expr("length = slot AND number >= first AND number < last"))
     at = F.col("number") - F.col("first")
     return placed.select(
         F.col("id").alias(id_col), "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else []),
@@ -149,6 +136,56 @@ def packed_documents(docs: DataFrame, capacity: int = 1_024, end: int = 2, ranks
     )
 
 
+def _placed(pieces: list[pa.RecordBatch], capacity: int) -> pa.RecordBatch:
+    """The pieces of one stretch with their sequences and offsets."""
+    (batch,) = pa.Table.from_batches(pieces).combine_chunks().to_batches()
+    length = batch.column("length").to_numpy()
+    by_length = np.argsort(length, kind="stable")
+    sizes, starts, counts = np.unique(length[by_length], return_index=True, return_counts=True)
+    start = dict(zip(sizes.tolist(), starts.tolist()))
+    sequence, offset = np.zeros(len(length), np.int64), np.zeros(len(length), np.int64)
+    for size, first, last, each, number, base in sequence_plan(dict(zip(sizes.tolist(), counts.tolist())), capacity):
+        rows, at = by_length[start[size] + first : start[size] + last], np.arange(last - first)
+        sequence[rows], offset[rows] = number + at // each, base + at % each * size
+    sequence += batch.column("at")[0].as_py() << 20
+    return batch.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+
+
+def _in_order(ranks: bytes, end: int, capacity: int, stretch: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, tokens, last = [], 0, None
+        for batch in _pieces(ranks, end, capacity, True)(batches):
+            at = batch.column("at").to_numpy()
+            # A task may go on with rows from another place in the order.
+            cuts = [0, *(np.flatnonzero((at[1:] < at[:-1]) | (at[1:] > at[:-1] + 1)) + 1).tolist(), len(at)]
+            for low, high in zip(cuts, cuts[1:]):
+                if held and (tokens >= stretch * capacity or at[low] != last + 1):
+                    yield _placed(held, capacity)
+                    held, tokens = [], 0
+                held.append(batch.slice(low, high - low))
+                tokens, last = tokens + int(held[-1].column("length").to_numpy().sum()), at[high - 1]
+        if held:
+            yield _placed(held, capacity)
+
+    return run
+
+
+def packed_in_order(docs: DataFrame, order_col: str, capacity: int = 1_024, end: int = 2, ranks_path: str | None = None, id_col: str = "doc_id", text_col: str = "text", stretch: int = STRETCH) -> DataFrame:
+    """Pack documents as ``packed_documents`` does, with their ids, into sequences that follow the order of training.
+
+    ``order_col`` numbers the documents in that order, and the table must lie in it, as one does that was written
+    sorted. Each task packs what it reads, about ``stretch`` sequences at a time; the last sequences of a stretch may stay
+    partly empty. Sequence numbers rise from stretch to stretch, with gaps.
+    """
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(order_col).cast("long").alias("at"))
+    schema = f"{_piece_schema(docs)}, sequence_id long, offset long"
+    return docs.mapInArrow(_in_order(read_ranks(ranks_path), end, capacity, stretch), schema).drop("at").withColumnRenamed("id", id_col)
+
+
+def _piece_schema(docs: DataFrame) -> str:
+    return f"id {docs.schema['id'].dataType.simpleString()}, at long, piece int, start long, length long, ids_crc32 long, ids binary"
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 1,024 tokens."""
     return packed_documents(Tables(spark, tables_dir).documents)

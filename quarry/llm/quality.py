@@ -30,6 +30,9 @@ _SYMBOL[list(b"#*$%&|<>")] = True
 _PLAIN = bytetext.LOWER.copy()
 _PLAIN[48:58] = 48
 
+#: Near copies share this percentage of their word windows of this width; sketches of so many coordinates find them.
+PERCENT, WIDTH, COORDINATES = 80, 5, 64
+
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -76,23 +79,47 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "lines": pa.ListArray.from_arrays(each, pa.array(keys[first].view(np.int64))),
             "line_words": pa.ListArray.from_arrays(each, pa.array(words)),
         }
+        sets = list(bytetext.shingles(batch.column("text"), WIDTH))
+        sketch = minhash.sketches(sets, COORDINATES)
+        bands = minhash.band_keys(sketch)
+        columns |= {
+            "n_shingles": np.array([len(s) for s in sets], np.int64),
+            "set_key": minhash.set_keys(sets),
+            "marks": pa.array([row.tobytes() for row in sketch.astype(np.uint8)], pa.binary()),
+            "bands": pa.FixedSizeListArray.from_arrays(pa.array(bands.ravel()), bands.shape[1]).cast(pa.list_(pa.int64())),
+        }
         kept = {name: batch.column(name) for name in ("id", "host", "text_key")}
         yield pa.RecordBatch.from_pydict(kept | {k: v if isinstance(v, pa.Array) else pa.array(v) for k, v in columns.items()})
 
 
-def _common_lines(docs: DataFrame, carried: DataFrame, most_documents: int) -> DataFrame:
+def _common_lines(docs: DataFrame, measured: DataFrame, carried: DataFrame, most_documents: int) -> DataFrame:
     """(host, line) of the lines that more than ``most_documents`` documents of a host carry, near copies counting once.
 
-    No line has more classes of copies than different texts, so only texts with a line that enough of
-    them share are compared.
+    ``carried`` has a row (host, line, set_key) for each different text. Texts whose sketches are alike form clusters,
+    of which no line has more than it has classes of near copies. So a line with enough clusters is common, and one
+    with few texts is not. Whole texts are compared only for lines in between.
     """
-    shared = carried.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > most_documents).drop("n")
-    carried = staged(carried.join(shared, ["host", "line"]), "carried")
-    # Written on its own, so that the size of these keys is known when the join with the texts is planned.
-    texts = staged(carried.select("text_key").distinct(), "carriers")
-    classes = minhash.copy_classes(docs.join(texts, "text_key", "left_semi"), id_col="id")
-    counted = carried.join(classes, "text_key").select("host", "line", "copy_class").distinct()
-    return counted.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > most_documents).drop("n")
+    line, enough = ["host", "line"], F.col("n") > most_documents
+    shared = carried.groupBy(line).agg(F.count("*").alias("n")).where(enough).drop("n")
+    carried = staged(carried.join(shared, line), "carried")
+    nodes = minhash.distinct_sets(measured, "marks", "bands").join(carried.select("set_key").distinct(), "set_key", "left_semi")
+    nodes = staged(nodes, "carriers")
+    least = minhash.fewest_equal(PERCENT / 100, COORDINATES) / COORDINATES
+    clusters = minhash.sketch_clusters(nodes, nodes.select("set_key", F.explode("bands").alias("bucket")), least)
+
+    def counted(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        """How many groups each line has; texts in no group are one of their own."""
+        group = F.coalesce("component", "set_key").alias("group")
+        rows = rows.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select(*line, group).distinct()
+        return rows.groupBy(line).agg(F.count("*").alias("n"))
+
+    found = staged(counted(carried, clusters), "clusters")
+    open_rows = carried.join(found.where(~enough), line).drop("n")
+    asked = clusters.withColumnRenamed("node", "set_key").join(open_rows.select("set_key").distinct(), "set_key", "left_semi")
+    # Written on its own, so that its size is known when the join with the texts is planned.
+    members = staged(asked.join(nodes.drop("marks", "bands"), "set_key"), "members")
+    classes = minhash.linked_sets(docs, members, WIDTH, PERCENT)
+    return found.unionByName(counted(open_rows, classes)).where(enough).select(line)
 
 
 def judged_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", most_documents: int = MOST_DOCUMENTS, least_left: float = LEAST_LEFT) -> DataFrame:
@@ -109,11 +136,11 @@ def judged_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Further columns are not read.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(host_col).cast("string").alias("host"), F.col(text_col).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    schema = ", ".join([f"id {docs.schema['id'].dataType.simpleString()}", "host string", "text_key long", *(f"{c} long" for c in COUNTS), "lines array<long>, line_words array<long>"])
+    schema = ", ".join([f"id {docs.schema['id'].dataType.simpleString()}", "host string", "text_key long", *(f"{c} long" for c in COUNTS), "lines array<long>, line_words array<long>, n_shingles long, set_key long, marks binary, bands array<long>"])
     measured = staged(docs.mapInArrow(_measured, schema).withColumn("row", F.monotonically_increasing_id()), "measured")
-    lines = measured.select("row", "text_key", F.coalesce("host", F.lit("")).alias("host"), F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
-    lines = lines.select("row", "text_key", "host", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
-    common = _common_lines(docs, lines.select("host", "line", "text_key").distinct(), most_documents)
+    lines = measured.select("row", "set_key", F.coalesce("host", F.lit("")).alias("host"), F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
+    lines = lines.select("row", "set_key", "host", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
+    common = _common_lines(docs, measured, lines.select("host", "line", "set_key").distinct(), most_documents)
     removed = lines.join(common, ["host", "line"]).groupBy("row").agg(F.collect_list("line").alias("removed"), F.sum("words").alias("gone"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (

@@ -65,11 +65,14 @@ def test_sequences_hold_the_tokens_of_the_mix_in_its_order(stages, spark):
     assert sum(row.length for row in pieces) == sum(len(token_ids(row.text, ranks, 2)) for row in mixed)
     assert all(len(row.ids) == 4 * row.length for row in pieces)
 
-    numbered = spark.createDataFrame([(row.at, row.text) for row in mixed], "doc_id long, text string")
+    many = 1_600
+    numbered = spark.createDataFrame([(at, f"document number {at}") for at in range(many)], "doc_id long, text string").coalesce(1)
     found = {}
-    for row in packing.packed_documents(numbered, with_ids=True, order_col="doc_id", stretch=10).collect():
-        found.setdefault(row.doc_id // 10, set()).add(row.sequence_id)
-    assert [s for k in sorted(found) for s in sorted(found[k])] == list(range(sum(map(len, found.values()))))
+    for row in packing.packed_in_order(numbered, "doc_id", stretch=1).collect():
+        found.setdefault(row.sequence_id >> 20, []).append(row.doc_id)
+    # Stretches are named by their first document and hold the documents up to the next.
+    firsts = sorted(found)
+    assert len(firsts) > 2 and all(min(found[a]) == a and max(found[a]) == b - 1 for a, b in zip(firsts, [*firsts[1:], many]))
 
 
 def test_no_documents_give_no_sequences(spark, frame):

@@ -69,12 +69,31 @@ def test_whitening_without_variance(spark, rows):
     assert whitening.whitened_vectors(same.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("sparse", [1 / 16, 1.0])
-def test_nearest_equal_all_pairs(spark, rows, monkeypatch, sparse):
-    """In one pass and in several, listing pairs late and from the first block on."""
+@pytest.mark.parametrize("sparse", [0.0, 1 / 16, 1.0])
+def test_search_equals_all_pairs(monkeypatch, sparse):
+    """Whether pairs are listed late or from the first block on, in doubles and where only longs are exact."""
     monkeypatch.setattr(nearest, "SPARSE", sparse)
+    monkeypatch.setattr(nearest, "TILE_ROWS", 70)
+    monkeypatch.setattr(nearest, "TILE_QUERIES", 9)
+    draw = np.random.default_rng(8)
+    for size in (100, 2**27):
+        vectors = np.round(draw.normal(size=(12, 21))[draw.integers(0, 12, 400)] * size / 4 + draw.normal(size=(400, 21)) * size / 40)
+        vectors[:5] = vectors[5]
+        ids = draw.permutation(400)
+        search = nearest.Search(ids[:30], vectors[:30], 6)
+        for part in np.array_split(np.arange(400), 3):
+            search.add(ids[part], vectors[part])
+        got = sorted(zip(search.best.slot.tolist(), search.best.score.tolist(), search.best.id.tolist()))
+        scores = vectors[:30].astype(int) @ vectors.T.astype(int)
+        want = [(q, -s, i) for q in range(30) for s, i in sorted((-s, int(i)) for s, i in zip(scores[q], ids) if i != ids[q])[:6]]
+        assert got == sorted((q, int(s), i) for q, s, i in want)
+
+
+@pytest.mark.parametrize("block", [1_000, 40])
+def test_nearest_equal_all_pairs(spark, rows, monkeypatch, block):
+    """In one pass and in several."""
     monkeypatch.setattr(nearest, "PILOT_ROWS", 50)
-    monkeypatch.setattr(nearest, "QUERIES_PER_PASS", 1_000 if sparse < 1 else 40)
+    monkeypatch.setattr(nearest, "QUERIES_PER_PASS", block)
     known = [(i, np.floor(1024 * v).astype(int)) for i, v, _ in usable(rows) if i is not None]
     want = []
     for i, q in known:
@@ -108,7 +127,6 @@ def mined(rows, anchors, positives, most, low, high):
 def test_hard_negatives_equal_all_pairs(spark, rows, monkeypatch, block):
     monkeypatch.setattr(negatives, "ANCHORS_PER_PASS", block)
     monkeypatch.setattr(negatives, "PILOT_ROWS", 50)
-    monkeypatch.setattr(negatives, "MOST_BOUNDS", 2_000)
     vectors = table(spark, rows)
     got = negatives.hard_negatives(vectors.where("vec_id % 4 = 0"), vectors, positives=3, negatives=4, window=(20, 80)).collect()
     want = sorted(mined(rows, lambda i: i % 4 == 0, 3, 4, 20, 80))
@@ -121,6 +139,24 @@ def test_negatives_where_none_can_be(spark, rows):
     assert negatives.hard_negatives(vectors.where("label = 'a'"), vectors.where("label = 'a'")).count() == 0
 
 
+def test_miner_finds_the_windows_tile_by_tile(monkeypatch):
+    """Made-up clusters: anchors near each other, a window each, vectors in tiles of 256."""
+    monkeypatch.setattr(negatives, "MOST_BOUNDS", 1)
+    draw = np.random.default_rng(6)
+    vectors = np.round(draw.normal(size=(9, 12))[np.arange(900) % 9] * 50 + draw.normal(size=(900, 12)))
+    labels, ids = draw.integers(0, 3, 900), np.arange(900)
+    low, high = np.full((60, 2), 2_000.0), np.full((60, 2), 9_000.0)
+    low[:, 1], high[::2, 1] = 20_000, 40_000
+    miner = negatives.Miner(ids[:60], labels[:60], vectors[:60], low, high, False, 5)
+    miner.add(ids, labels, vectors)
+    scores, want = vectors[:60] @ vectors.T, []
+    for slot in range(120):
+        a, w = divmod(slot, 2)
+        inside = (scores[a] >= low[a, w]) & (scores[a] <= high[a, w]) & (labels != labels[a])
+        want += [(slot, int(-s), i) for s, i in sorted(zip((-scores[a][inside]).tolist(), ids[inside].tolist()))[:5]]
+    assert len(want) > 200 and sorted(zip(miner.best.slot.tolist(), miner.best.score.tolist(), miner.best.id.tolist())) == sorted(want)
+
+
 def test_bounds_spare_scores():
     """Anchors close to each other hang from one another, and their bounds hold."""
     draw = np.random.default_rng(2)
