@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Place the documents' tokens in few sequences that follow the order in which the documents were written."""
-    return packing.packed_documents(in_written_order(docs, "_at"), with_ids=True, order_col="_at")
+    return packing.packed_in_order(in_written_order(docs, "_at"), "_at")
 
 
 STAGES = [
