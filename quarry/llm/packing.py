@@ -25,7 +25,7 @@ from quarry.sources.tables import Tables
 #: Parts in which the pieces of one length are numbered.
 PARTS = 1_024
 #: Full sequences that a stretch of documents is packed into where they have an order.
-STRETCH = 4_096
+STRETCH = 512
 
 
 def fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
