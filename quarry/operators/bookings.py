@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.logtext import strip_ws
+from quarry.operators.matching import nearest_words
 from quarry.operators.ordering import with_global_index
 from quarry.session import ensure_checkpoint_dir
 
@@ -42,6 +43,26 @@ def lookup(table: DataFrame, key: str, ids: Sequence, condition: Column | None =
     return table.where(pred)
 
 
+def select_rows(table: DataFrame, condition: str, **values) -> DataFrame:
+    """Rows that satisfy a condition written in SQL, with ``:name`` for each of ``values``.
+
+    Values are bound as typed literals and never become part of the text, so nothing in them is read as SQL.
+    """
+    text = condition.replace("{", "{{").replace("}", "}}")
+    return table.sparkSession.sql(f"SELECT * FROM {{rows}} WHERE {text}", args=values, rows=table)
+
+
+def suggest_emails(searches: DataFrame, guests: DataFrame) -> DataFrame:
+    """For each search (guest_id, typed) the stored address that differs by at most two letters, the nearest first.
+
+    Addresses count without white space around them and in lower case; of equally near ones the first in binary order
+    is suggested. Searches without one keep a null suggestion.
+    """
+    known = guests.select(F.lower(strip_ws(F.col("email"))).alias("word"), F.lit(0).alias("rank")).where("word <> ''")
+    found = nearest_words(searches.select(F.col("typed").alias("word")), known).withColumnRenamed("word", "typed")
+    return searches.join(found, "typed", "left").select("guest_id", "typed", "suggestion", "distance")
+
+
 def room_catalog(rooms: DataFrame, room_types: DataFrame) -> DataFrame:
     """Each room whose type exists, with the type's name and base price."""
     types = room_types.select("room_type_id", F.col("name").alias("type_name"), "base_price")
@@ -486,6 +507,45 @@ def update_bookings(
     }
 
 
+def reprice_upcoming(
+    bookings: DataFrame, lines: DataFrame, rooms: DataFrame, room_types: DataFrame, services: DataFrame, as_of: str
+) -> dict[str, DataFrame]:
+    """Reprice the bookings that begin on or after ``as_of`` at today's prices.
+
+    Every line gets its service's price; the total is the price of the room's type for each night, one at least, and
+    that of the lines. Returns the ``bookings`` and ``booking_lines`` that change, whole and with their new prices,
+    ``changed`` (booking_id, old_total, new_total, lines_changed), and ``unpriced`` (booking_id, reason): bookings that stay as
+    they are because their room, its type or a service doesn't exist.
+    """
+    upcoming = bookings.where(F.col("check_in") >= F.lit(as_of).cast("date"))
+    priced_lines = lines.join(upcoming.select("booking_id"), "booking_id", "left_semi").join(
+        services.select("service_id", F.col("price").cast(MONEY).alias("price")), "service_id", "left"
+    )
+    differs = ~F.col("sub_total").eqNullSafe(F.col("price"))
+    by_booking = priced_lines.groupBy("booking_id").agg(
+        F.sum("price").alias("services_total"), F.count_if(differs).alias("lines_changed"), F.bool_or(F.col("price").isNull()).alias("no_service")
+    )
+    nights = F.greatest(F.lit(1), F.datediff("check_out", "check_in"))
+    reason = (
+        F.when(F.col("room_type_id").isNull(), "unknown_room").when(F.col("base_price").isNull(), "unknown_room_type").when(F.col("no_service"), "unknown_service")
+    )
+    checked = (
+        upcoming.join(rooms.select("room_id", "room_type_id"), "room_id", "left")
+        .join(room_types.select("room_type_id", "base_price"), "room_type_id", "left")
+        .join(by_booking, "booking_id", "left")
+        .withColumns({"reason": reason, "new_total": (F.col("base_price") * nights + F.coalesce("services_total", _zero())).cast(MONEY)})
+        .withColumn("lines_changed", F.coalesce("lines_changed", F.lit(0)))
+    )
+    changed = checked.where(F.col("reason").isNull() & (~F.col("new_total").eqNullSafe(F.col("total_price")) | (F.col("lines_changed") > 0)))
+    new_lines = priced_lines.where(differs).join(changed.select("booking_id"), "booking_id", "left_semi").withColumn("sub_total", F.col("price"))
+    return {
+        "bookings": changed.withColumn("total_price", F.col("new_total")).select(bookings.columns),
+        "booking_lines": new_lines.select(lines.columns),
+        "changed": changed.select("booking_id", F.col("total_price").alias("old_total"), "new_total", "lines_changed"),
+        "unpriced": checked.where(F.col("reason").isNotNull()).select("booking_id", "reason"),
+    }
+
+
 def import_records(table: DataFrame, batch: DataFrame, checked: DataFrame, next_id: int, key: str, order: Sequence[str]):
     """All-or-nothing import: returns (report, new table or None, rejected rows).
 

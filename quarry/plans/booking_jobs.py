@@ -9,12 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.operators import bookings as B
+from quarry.session import job_dir
 from quarry.sources import snapshots as S
-from quarry.sources.tables import Tables
+from quarry.sources.store import TableStore
+from quarry.sources.tables import SCHEMAS, Tables
 
 AS_OF = "2026-03-30"
+REPRICED_FROM = "2026-03-16"
 LOOKUP_IDS = [1, 2, 3, 999999999999]
 LOOKUP_LAST_NAME = "Müller-Lüdenscheidt"
 
@@ -237,6 +241,51 @@ LEFT JOIN s ON s.request_id = q.request_id
 """.replace("{validate}", VALIDATE_BOOKINGS_SQL)
 
 
+def booking_versions(spark: SparkSession, root: str) -> TableStore:
+    """A store of bookings and their lines in which a change adds a newer version of a row and leaves all files as they are."""
+    versioned = lambda name: T.StructType([*SCHEMAS[name], T.StructField("version", T.IntegerType())])
+    unpriced = T.StructType.fromDDL("booking_id long, reason string, version int")
+    return TableStore(spark, root, {"bookings": versioned("bookings"), "booking_lines": versioned("booking_lines"), "unpriced": unpriced})
+
+
+def newest_versions(rows: DataFrame, key: str) -> DataFrame:
+    """The latest version of each row."""
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*rows.columns), "version").alias("row"))
+    return latest.select("row.*").drop("version")
+
+
+def reprice_stored(store: TableStore, rooms: DataFrame, room_types: DataFrame, services: DataFrame, as_of: str) -> DataFrame:
+    """Reprice the upcoming bookings of a store; only changed rows are written, bookings and lines in one commit."""
+    batch = store.next_batch()
+    bookings, lines = newest_versions(store.read("bookings"), "booking_id"), newest_versions(store.read("booking_lines"), "line_id")
+    out = B.reprice_upcoming(bookings, lines, rooms, room_types, services, as_of)
+    changed = out.pop("changed").checkpoint()
+    store.write_batch(batch, {name: rows.withColumn("version", F.lit(batch)) for name, rows in out.items()}, {})
+    return changed
+
+
+def reprice_upcoming(spark: SparkSession, tables_dir: str, as_of: str = REPRICED_FROM) -> DataFrame:
+    """Store the bookings, then reprice those that haven't begun; returns what changed."""
+    t = Tables(spark, tables_dir)
+    store = booking_versions(spark, job_dir(spark, "booking-versions"))
+    first = {name: getattr(t, name).withColumn("version", F.lit(0)) for name in ("bookings", "booking_lines")}
+    store.write_batch(0, first, {})
+    return reprice_stored(store, t.rooms, t.room_types, t.services, as_of)
+
+
+REPRICE_UPCOMING_SQL = """
+WITH l AS (
+  SELECT booking_id, sum(price) AS total, count(*) FILTER (sub_total IS DISTINCT FROM price) AS n, bool_or(price IS NULL) AS missing
+  FROM booking_lines LEFT JOIN services USING (service_id) GROUP BY booking_id),
+b AS (
+  SELECT booking_id, total_price AS old_total, coalesce(n, 0) AS lines_changed,
+    base_price * greatest(1, check_out - check_in) + coalesce(total, 0) AS new_total
+  FROM bookings JOIN rooms USING (room_id) JOIN room_types USING (room_type_id) LEFT JOIN l USING (booking_id)
+  WHERE check_in >= DATE '2026-03-16' AND NOT coalesce(missing, false))
+SELECT booking_id, old_total, new_total, lines_changed FROM b WHERE new_total <> old_total OR lines_changed > 0
+"""
+
+
 def guest_cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete inactive guests with their bookings and lines; publish the three new tables together."""
     t = Tables(spark, tables_dir)

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import random
 from decimal import Decimal
+from urllib.parse import urlsplit
 
 import pytest
 from helpers import assert_same
 from pyspark.sql import functions as F
 
 from quarry.operators import bookings as B
+from quarry.operators.matching import nearest_words
 from quarry.plans import booking_jobs as J
+from quarry.session import job_dir
+from quarry.sources.tables import Tables
 
 SQL_JOBS = [
     ("room_catalog", J.ROOM_CATALOG_SQL),
@@ -29,6 +35,7 @@ SQL_JOBS = [
     ("guest_import", J.GUEST_IMPORT_SQL),
     ("merge_duplicate_guests", J.MERGE_DUPLICATE_GUESTS_SQL),
     ("nightly_occupancy", J.NIGHTLY_OCCUPANCY_SQL),
+    ("reprice_upcoming", J.REPRICE_UPCOMING_SQL),
 ]
 
 
@@ -127,3 +134,58 @@ def test_validate_rooms_rules(spark):
         ("101", None), ("102", "number_taken"), (" ", "room_number"), ("X" * 21, "too_long"),
         ("201", "duplicate_in_batch"), ("201", "duplicate_in_batch"), ("301", "room_type"),
     ])
+
+
+def test_repricing_writes_only_what_changed(spark, sf001):
+    """A booking of an unknown room is listed, files written before stay as they are, and a second run changes nothing."""
+    t = Tables(spark, sf001)
+    store = J.booking_versions(spark, job_dir(spark, "versions"))
+    odd = t.bookings.limit(1).selectExpr("-1L AS booking_id", "guest_id", "-5L AS room_id", "DATE'2026-04-01' AS check_in", "DATE'2026-04-02' AS check_out", "total_price")
+    first = {"bookings": t.bookings.unionByName(odd), "booking_lines": t.booking_lines}
+    store.write_batch(0, {name: rows.withColumn("version", F.lit(0)) for name, rows in first.items()}, {})
+    before = {f: os.stat(urlsplit(f).path).st_mtime_ns for f in store.read("bookings").inputFiles()}
+    prices = t.services.withColumn("price", (F.col("price") + 1).cast("decimal(18,2)"))
+    changed = {r.booking_id: r for r in J.reprice_stored(store, t.rooms, t.room_types, prices, J.REPRICED_FROM).collect()}
+    assert changed and all(f in store.read("bookings").inputFiles() and os.stat(urlsplit(f).path).st_mtime_ns == at for f, at in before.items())
+    assert store.read("bookings").where("version = 1").count() == len(changed)
+    assert [(r.booking_id, r.reason) for r in store.read("unpriced").collect()] == [(-1, "unknown_room")]
+    stored = J.newest_versions(store.read("bookings"), "booking_id")
+    assert stored.count() == t.bookings.count() + 1
+    for r in stored.join(t.bookings.select("booking_id", F.col("total_price").alias("old")), "booking_id").collect():
+        assert r.total_price == (changed[r.booking_id].new_total if r.booking_id in changed else r.old)
+    assert J.reprice_stored(store, t.rooms, t.room_types, prices, J.REPRICED_FROM).count() == 0
+
+
+def test_conditions_bind_their_values(spark, sf001):
+    guests = Tables(spark, sf001).guests
+    name = guests.first().last_name
+    found = B.select_rows(guests, "last_name = :name AND guest_id > :least", name=name, least=0)
+    assert found.count() == guests.where(F.col("last_name") == name).count() > 0
+    assert B.select_rows(guests, "last_name = :name", name="x' OR '1' = '1").count() == 0
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [" in plan and "EqualTo(last_name" in plan
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_nearest_words_equal_all_pairs(spark):
+    """Made-up words of few letters, so that ties are common, some longer than the part from which letters are deleted."""
+    draw = random.Random(3)
+    word = lambda: "".join(draw.choices("abé", k=draw.randint(0, 7)))
+    long = "".join(draw.choices("abcdefgh", k=60))
+    known = [(word(), draw.randint(0, 2)) for _ in range(60)] + [(long, 0), (long[:30] + "x" + long[30:], 0)]
+    asked = [word() for _ in range(80)] + [long[1:-1], long[:20] + long[21:], long[:50] + "zzz", None]
+    got = nearest_words(spark.createDataFrame([(w,) for w in asked], "word string"), spark.createDataFrame([*known, (None, 0)], "word string, rank int"))
+    want = {}
+    for w in {w for w in asked if w is not None}:
+        edits, _, best = min((_edits(w, k), rank, k.encode()) for k, rank in known)
+        if edits <= 2:
+            want[w] = (best.decode(), edits)
+    assert {r.word: (r.suggestion, r.distance) for r in got.collect()} == want and len(want) > 20
