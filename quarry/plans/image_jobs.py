@@ -17,9 +17,8 @@ def listed_images(spark: SparkSession, tables_dir: str, stage: str) -> DataFrame
     t = Tables(spark, tables_dir)
     files = D.scan_image_files(t.image_files).where(F.col("stage") == stage)
     contents = t.image_contents.select(D.normalise(F.col("path")).alias("filepath"), "content").dropDuplicates(["filepath"])
-    return files.join(contents, "filepath", "left").select(
-        F.xxhash64("filepath").alias("image_id"), "filepath", "label", "relpath", I.png_image(F.col("content")).alias("image")
-    )
+    pictures = files.join(contents, "filepath", "left").select("filepath", "label", "relpath", "content")
+    return I.stored_images(pictures).select(F.xxhash64("filepath").alias("image_id"), "filepath", "label", "relpath", "image")
 
 
 def blur_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

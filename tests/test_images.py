@@ -175,3 +175,41 @@ def test_image_jobs_cover_their_rows(spark, sf001):
     digests = [{r.filepath: r.digest for r in J.augment_images(spark, sf001).collect()} for _ in range(2)]
     assert digests[0] == digests[1] and any(digests[0].values())
     assert J.export_dataset(spark, sf001).count() == dataset_jobs.manifest_rows(spark, sf001).count()
+
+
+def _filtered(pixels: np.ndarray, kinds: np.ndarray) -> bytes:
+    """The rows of a PNG file, each stored by the filter of its kind."""
+    height, width, step = pixels.shape
+    edged = np.zeros((height + 1, width + 1, step), int)
+    edged[1:, 1:] = pixels
+    left, up, corner = edged[1:, :-1], edged[:-1, 1:], edged[:-1, :-1]
+    apart = [abs(left + up - corner - v) for v in (left, up, corner)]
+    nearest = np.choose(np.argmin(apart, 0), [left, up, corner])
+    guesses = [0 * pixels, left, up, (left + up) // 2, nearest]
+    return b"".join(bytes([k]) + ((pixels[y] - guesses[k][y]) % 256).astype(np.uint8).tobytes() for y, k in enumerate(kinds))
+
+
+def test_png_rows_of_every_filter():
+    draw = np.random.default_rng(4)
+    for height, width, step in ((6, 9, 3), (1, 7, 1), (8, 1, 4), (30, 20, 2)):
+        pixels = draw.integers(0, 256, (height, width, step))
+        for kinds in (draw.integers(0, 5, height), np.full(height, 3), np.full(height, 4)):
+            got = I._unfiltered(_filtered(pixels, kinds), height, width * step, step)
+            assert (got == pixels.reshape(height, -1)).all()
+
+
+def test_stored_jpeg_files_are_pictures(spark, tmp_path):
+    """A picture written by Java's own encoder, one cut off after its first bytes, text and nothing."""
+    java = spark._jvm.java
+    picture = java.awt.image.BufferedImage(40, 24, java.awt.image.BufferedImage.TYPE_3BYTE_BGR)
+    drawing = picture.createGraphics()
+    drawing.setColor(java.awt.Color(200, 40, 90))
+    drawing.fillRect(0, 0, 40, 24)
+    spark._jvm.javax.imageio.ImageIO.write(picture, "jpg", java.io.File(str(tmp_path / "a.jpg")))
+    content = (tmp_path / "a.jpg").read_bytes()
+    rows = spark.createDataFrame([(1, content), (2, content), (3, content[:20]), (4, b"text"), (5, None)], "k int, content binary")
+    got = {r.k: r.image for r in I.stored_images(rows).collect()}
+    assert [got[k].height for k in range(1, 6)] == [24, 24, -1, -1, -1]
+    pixels = I.to_array(*got[1])
+    assert pixels.shape == (24, 40, 3) and abs(pixels.astype(int) - [90, 40, 200]).max() < 6
+    assert I.stored_images(rows.where("k > 3")).count() == 2
