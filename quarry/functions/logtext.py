@@ -7,6 +7,9 @@ Unicode, as Python's ``re`` does for text.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -79,15 +82,14 @@ def metric_matches(line: Column) -> Column:
     return F.filter(pairs, lambda p: ~F.array_contains(reserved, F.upper(p["event"])))
 
 
-def tracked_matches(line: Column, variables: list[str]) -> Column:
-    """array<struct<event, digits>>: the first match of each allow-listed name, in list order."""
-    import re
+def tracked_matches(line: Column, variables: Sequence[str] | Mapping[str, str]) -> Column:
+    """array<struct<event, digits>>: the first match of each tracked metric, in their order.
 
-    items = []
-    for v in variables:
-        rx = r"(?U)\b" + re.escape(v) + r"=(\d+)\b"
-        d = F.regexp_extract(line, rx, 1)
-        items.append(F.when(d != "", F.struct(F.lit(v).alias("event"), d.alias("digits"))))
+    A name matches as in ``name=12``; a mapping gives each name a pattern of its own, whose one group holds the digits.
+    """
+    patterns = variables if isinstance(variables, Mapping) else {v: r"(?U)\b" + re.escape(v) + r"=(\d+)\b" for v in variables}
+    digits = {name: F.regexp_extract(line, pattern, 1) for name, pattern in patterns.items()}
+    items = [F.when(found != "", F.struct(F.lit(name).alias("event"), found.alias("digits"))) for name, found in digits.items()]
     if not items:
         return F.array().cast("array<struct<event:string,digits:string>>")
     return F.array_compact(F.array(*items))

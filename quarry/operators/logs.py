@@ -6,7 +6,7 @@ lines (no shuffle besides removing re-shipped duplicate lines); numbering uses r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,9 +68,9 @@ def metric_events(lines: DataFrame) -> DataFrame:
     )
 
 
-def tracked_metric_events(lines: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Only the listed metrics, the first match of each per line."""
-    return _timed(lines, LT.tracked_matches(F.col("line"), list(variables))).select(
+def tracked_metric_events(lines: DataFrame, variables: Sequence[str] | Mapping[str, str]) -> DataFrame:
+    """Only the listed metrics, the first match of each per line; a mapping names a pattern for each."""
+    return _timed(lines, LT.tracked_matches(F.col("line"), variables)).select(
         "source", "line_no", "time", F.explode("__items").alias("m")
     ).select("source", "line_no", F.col("m.event").alias("event"), "time", LT.to_value(F.col("m.digits")).alias("value"))
 

@@ -55,3 +55,12 @@ def load(path: str, spark: SparkSession) -> tuple[LogisticRegressionModel, float
     model = LogisticRegressionModel.load(f"{path}/model")
     meta = json.loads(spark.read.text(f"{path}/threshold").first()[0])
     return model, float(meta["threshold"])
+
+
+def chosen_threshold(spark: SparkSession, given: float | None = None, model_path: str | None = None) -> float:
+    """The threshold given, else the session's setting ``quarry.threshold``, else that saved with a model, else 0.5."""
+    if given is not None:
+        return given
+    if (configured := spark.conf.get("quarry.threshold", None)) is not None:
+        return float(configured)
+    return load(model_path, spark)[1] if model_path else 0.5

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from quarry.functions import geometry as G
 from quarry.operators import datasets as D
 from quarry.operators import evaluation as E
+from quarry.operators import models as M
 from quarry.session import ensure_checkpoint_dir, job_dir
 from quarry.sources.tables import Tables
 
@@ -167,8 +168,10 @@ def frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).frames
 
 
-def classify_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return frames(spark, tables_dir).select("frame_id", "score", D.classify(F.col("score"), THRESHOLD).alias("predicted"))
+def classify_scores(spark: SparkSession, tables_dir: str, threshold: float | None = None, model_path: str | None = None) -> DataFrame:
+    """Predicted classes of all frames, at the threshold that ``chosen_threshold`` finds."""
+    chosen = M.chosen_threshold(spark, threshold, model_path)
+    return frames(spark, tables_dir).select("frame_id", "score", D.classify(F.col("score"), chosen).alias("predicted"))
 
 
 CLASSIFY_SCORES_SQL = """
@@ -382,8 +385,6 @@ def model_evaluation(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def fit_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train on frames with frame_id % 10 < 8, tune on % 10 = 8, save the model, score every frame."""
-    from quarry.operators import models as M
-
     feats = M.with_features(frames(spark, tables_dir))
     labelled = feats.where(F.col("label").isNotNull())
     train = labelled.where(F.col("frame_id") % 10 < 8)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarry.functions import geometry as G
 from quarry.operators import datasets as D
 from quarry.operators import evaluation as E
+from quarry.operators import models
 from quarry.plans import dataset_jobs as J
 
 SQL_JOBS = [
@@ -174,3 +175,15 @@ def test_select_new_items_skips_held_and_taken(spark):
     held = spark.createDataFrame([("a",)], "item_id string")
     got = sorted((r.query, r.item_id, r.rank) for r in D.select_new_items(cands, held, total=4).collect())
     assert got == [("q0", "b", 1), ("q0", "c", 2), ("q1", "e", 1), ("q1", "f", 2)]
+
+
+def test_threshold_comes_from_the_first_place_that_has_one(spark, tmp_path):
+    vectors = spark.createDataFrame([(0, [0.0]), (1, [1.0]), (0, [0.2]), (1, [0.9])], "label int, embedding array<double>")
+    model, _ = models.fit_classifier(models.with_features(vectors), models.with_features(vectors))
+    models.save(model, 0.7, str(tmp_path), spark)
+    assert models.chosen_threshold(spark) == 0.5 and models.chosen_threshold(spark, model_path=str(tmp_path)) == 0.7
+    spark.conf.set("quarry.threshold", "0.6")
+    try:
+        assert models.chosen_threshold(spark, model_path=str(tmp_path)) == 0.6 and models.chosen_threshold(spark, 0.1) == 0.1
+    finally:
+        spark.conf.unset("quarry.threshold")

@@ -213,3 +213,22 @@ def test_stored_jpeg_files_are_pictures(spark, tmp_path):
     pixels = I.to_array(*got[1])
     assert pixels.shape == (24, 40, 3) and abs(pixels.astype(int) - [90, 40, 200]).max() < 6
     assert I.stored_images(rows.where("k > 3")).count() == 2
+
+
+def test_mirrored_frames_have_mirrored_boxes(spark):
+    """A made-up frame with one bright spot on its left; the detector gives that spot, the model its brightness."""
+    frame = np.zeros((40, 60, 3), np.uint8)
+    frame[10:20, 5:15] = 255
+    rows = spark.createDataFrame([(1, 0, False, (40, 60, 3, frame.tobytes()))], "frame_id long, frame_no long, negative boolean, image struct<height:int,width:int,nChannels:int,data:binary>")
+
+    def detector():
+        def find(arr):
+            ys, xs = np.nonzero(arr[..., 0] > 128)
+            return [(int(xs.min()), int(ys.min()), int(np.ptp(xs)) + 1, int(np.ptp(ys)) + 1, 0.9)] if len(xs) else []
+
+        return find
+
+    model = lambda: lambda crops: np.asarray(crops).reshape(len(crops), -1).mean(1)
+    plain, mirrored = (I.frame_scoring(rows, detector, model, mirror=m).first() for m in (False, True))
+    assert (mirrored.x_min, mirrored.x_max) == (60 - plain.x_max, 60 - plain.x_min) and plain.x_max < 30
+    assert (mirrored.y_min, mirrored.y_max) == (plain.y_min, plain.y_max)

@@ -208,3 +208,11 @@ def test_pages_and_series_of_parsed_events_equal_those_of_stored_events(spark, s
         assert found.columns == expected.columns
         assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
     assert pairs[0][0].count() == 7 and pairs[2][0].count() == 0 and pairs[5][0].count() > 0
+
+
+def test_tracked_metrics_by_patterns_of_their_own(spark):
+    """Made-up lines; a name matches as written, a pattern by its group."""
+    lines = spark.createDataFrame([("a", 1, "2026-03-02 10:00:00 took 15 ms latency=81 latency=5"), ("a", 2, "x Latency=9")], "source string, line_no long, line string")
+    rows = lambda variables: [(r.line_no, r.event, int(r.value)) for r in L.tracked_metric_events(lines, variables).collect()]
+    assert rows(["latency"]) == [(1, "latency", 81)]
+    assert rows({"duration": r"took (\d+) ms", "latency": r"(?i)latency=(\d+)"}) == [(1, "duration", 15), (1, "latency", 81), (2, "latency", 9)]
