@@ -82,9 +82,11 @@ def event_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     decimal(18,2), null when absent, empty or not a number; message values are decoded from the
     JSON text they are stored in, keeping leading zeros.
     """
-    parsed = docs.withColumn("__arr", F.when(holds_one_array(F.col("value")), F.from_json("value", EVENT_DOC)))
+    # The hash is made here, once for each document; beside its events it would be made for each of them.
+    array = F.when(holds_one_array(F.col("value")), F.from_json("value", EVENT_DOC))
+    parsed = docs.withColumns({"document": F.sha2("value", 256), "__arr": array})
     rejected = parsed.where(F.col("__arr").isNull()).select("value")
-    events = parsed.where(F.col("__arr").isNotNull()).select(F.sha2("value", 256).alias("document"), F.inline("__arr"))
+    events = parsed.where(F.col("__arr").isNotNull()).select("document", F.inline("__arr"))
     return (
         events.select(
             "document",
