@@ -7,9 +7,11 @@ import sys
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.operators import images as I
 from quarry.plans import dataset_jobs
@@ -232,3 +234,37 @@ def test_mirrored_frames_have_mirrored_boxes(spark):
     plain, mirrored = (I.frame_scoring(rows, detector, model, mirror=m).first() for m in (False, True))
     assert (mirrored.x_min, mirrored.x_max) == (60 - plain.x_max, 60 - plain.x_min) and plain.x_max < 30
     assert (mirrored.y_min, mirrored.y_max) == (plain.y_min, plain.y_max)
+
+
+class _Rows:
+    """Stands in for a DataFrame and gives the function that its tasks would run."""
+
+    def __init__(self, schema):
+        self.schema = schema
+
+    def select(self, *_):
+        return self
+
+    def mapInPandas(self, run, _):
+        return run
+
+
+def _parts(run, rows: pd.DataFrame) -> list[int]:
+    return [len(part) for part in run(iter([rows]))]
+
+
+def test_augmented_images_leave_a_task_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(I, "PART", 30_000)
+    rows = pd.DataFrame({"k": range(50), "h": 20, "w": 20, "c": 3, "d": bytes(1200)})
+    assert _parts(I.augment_images(_Rows({"k": T.StructField("k", T.LongType())}), "k"), rows) == [25, 25]
+
+
+
+
+def test_grey_pictures_are_resized_as_one_channel():
+    one = np.random.default_rng(5).integers(0, 256, (31, 45)).astype(np.uint8)
+    shown = np.broadcast_to(one[..., None], (31, 45, 3))
+    for size in ((31, 15), (12, 70)):
+        small = I.resize(shown, *size, np.float32)
+        assert not small.strides[2] and (small == I.resize(np.ascontiguousarray(shown), *size, np.float32)).all()
+    assert (I.grey(shown) == one).all() and I.grey(shown).base is not None
