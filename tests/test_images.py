@@ -259,6 +259,10 @@ def test_augmented_images_leave_a_task_in_parts(spark, monkeypatch):
     assert _parts(I.augment_images(_Rows({"k": T.StructField("k", T.LongType())}), "k"), rows) == [25, 25]
 
 
+def test_crops_leave_a_task_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(I, "PART", 30_000)
+    rows = pd.DataFrame({"crop_id": range(50), "h": 20, "w": 20, "c": 3, "d": bytes(1200), "x_min": 0, "y_min": 0, "x_max": 9, "y_max": 9})
+    assert _parts(I.crop_resize(_Rows(None), size=20), rows) == [25, 25]
 
 
 def test_grey_pictures_are_resized_as_one_channel():
