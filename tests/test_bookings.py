@@ -189,3 +189,12 @@ def test_nearest_words_equal_all_pairs(spark):
         if edits <= 2:
             want[w] = (best.decode(), edits)
     assert {r.word: (r.suggestion, r.distance) for r in got.collect()} == want and len(want) > 20
+
+
+def test_forms_of_words_are_never_broadcast(spark):
+    """A word has hundreds of forms, so those of a table of words that is small itself may not fit one task's memory."""
+    words = spark.createDataFrame([("anna@example.com",), ("ana@example.com",)], "word string")
+    found = nearest_words(words, words.withColumn("rank", F.lit(0)))
+    assert found.count() == 2
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [form" in plan and "Broadcast" not in plan
