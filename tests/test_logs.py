@@ -216,3 +216,14 @@ def test_tracked_metrics_by_patterns_of_their_own(spark):
     rows = lambda variables: [(r.line_no, r.event, int(r.value)) for r in L.tracked_metric_events(lines, variables).collect()]
     assert rows(["latency"]) == [(1, "latency", 81)]
     assert rows({"duration": r"took (\d+) ms", "latency": r"(?i)latency=(\d+)"}) == [(1, "duration", 15), (1, "latency", 81), (2, "latency", 9)]
+
+
+def test_lines_are_searched_for_metrics_once(spark, sf001):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert plan(J.log_events(spark, sf001)).count("regexp_extract_all") == 1
+    assert "posexplode" not in plan(J.timeline_page(spark, sf001, 1, 5))
+
+
+def test_lines_without_events_have_no_rows(spark):
+    lines = spark.createDataFrame([("a", 1, "2026-03-02 10:00:00 plain"), ("a", 2, "2026-03-02 10:00:00 a=b x_1=7 =3")], "source string, line_no long, line string")
+    assert [(r.line_no, r.position, r.event, int(r.value)) for r in L.parse_events(lines).collect()] == [(2, 0, "x_1", 7)]
