@@ -41,3 +41,7 @@ def test_top_k_per_template_limits_before_the_shuffle(spark, sf001):
 def test_lookup_filter_reaches_the_scan(spark, sf001):
     plan = plan_of(booking_jobs.lookup_guests(spark, sf001))
     assert "PushedFilters: [Or(In(guest_id" in plan
+
+
+def test_numbering_templates_does_not_search_messages_again(spark, sf001):
+    assert "regexp_replace" not in plan_of(log_jobs.template_dictionary(spark, sf001))
