@@ -86,7 +86,8 @@ def event_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     array = F.when(holds_one_array(F.col("value")), F.from_json("value", EVENT_DOC))
     parsed = docs.withColumns({"document": F.sha2("value", 256), "__arr": array})
     rejected = parsed.where(F.col("__arr").isNull()).select("value")
-    events = parsed.where(F.col("__arr").isNotNull()).select("document", F.inline("__arr"))
+    # An inner explode would first ask each document whether it has events, and so read its text several times.
+    events = parsed.select("document", F.posexplode_outer("__arr").alias("__pos", "__event")).where("__pos IS NOT NULL").select("document", "__event.*")
     return (
         events.select(
             "document",

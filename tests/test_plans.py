@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from quarry.plans import booking_jobs, dataset_jobs, ledger_jobs, log_jobs
+from quarry.sources.json_arrays import event_documents
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
 
@@ -45,3 +46,12 @@ def test_lookup_filter_reaches_the_scan(spark, sf001):
 
 def test_numbering_templates_does_not_search_messages_again(spark, sf001):
     assert "regexp_replace" not in plan_of(log_jobs.template_dictionary(spark, sf001))
+
+
+def test_event_documents_are_read_once(spark):
+    # made-up documents: an event and a null, no event, and no array
+    docs = spark.createDataFrame([('[{"event": "a"}, null]',), ("[]",), ("{}",)], "value string")
+    events, rejected = event_documents(docs)
+    assert sorted(r.event or "" for r in events.collect()) == ["", "a"] and rejected.count() == 1
+    # One for the document and one for the values of a message.
+    assert plan_of(events).count("from_json(") == 2
