@@ -55,3 +55,11 @@ def test_event_documents_are_read_once(spark):
     assert sorted(r.event or "" for r in events.collect()) == ["", "a"] and rejected.count() == 1
     # One for the document and one for the values of a message.
     assert plan_of(events).count("from_json(") == 2
+
+
+def test_lines_are_sorted_once_to_drop_copies(spark, sf001):
+    assert plan_of(log_jobs.log_timestamps(spark, sf001)).count("Sort [source") == 1
+
+
+def test_events_are_parsed_without_functions_over_arrays(spark, sf001):
+    assert "lambda" not in plan_of(log_jobs.log_events(spark, sf001))
