@@ -9,6 +9,7 @@ import random
 import pytest
 
 from quarry.operators import logs as L
+from quarry.plans import log_jobs
 from quarry.plans.stream_jobs import followed_events
 from quarry.session import job_dir
 from quarry.sources import eventstore as ES
@@ -80,3 +81,28 @@ def test_appending_joins_messages_only_and_writes_few_files(spark, sf001):
     days = events.select("event_date").distinct().count()
     assert len(events.inputFiles()) <= 2 * days
     assert ES.append_lines(store, lines)["appended"] == 0 and store.last_meta()["max_event_id"] == record["max_event_id"]
+
+
+def test_small_files_are_read_together(tmp_path):
+    for n in range(50):
+        (tmp_path / f"{n:02}.log").write_bytes(b"a\nb\n" * (n + 1))
+    reader = G.GrowingFilesReader(tmp_path.as_uri())
+    parts = reader.partitions({}, reader.latestOffset())
+    read = [(s, line) for part in parts for batch in reader.read(part) for s, line in zip(batch["source"].to_pylist(), batch["line"].to_pylist())]
+    assert len(parts) == 1 and read == [(f"{n:02}.log", line) for n in range(50) for line in [b"a", b"b"] * (n + 1)]
+
+
+def test_numbered_lines_of_a_folder_are_not_compared(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.log").write_bytes(b"2026-03-02 10:00:00 ERROR disk\n" * 2)
+    monkeypatch.setattr(L, "clean_lines", None)
+    assert log_jobs.log_folder_report(spark, tmp_path.as_uri()).first().errors == 2
+
+
+def test_documents_are_kept_parsed_while_they_are_judged(spark, monkeypatch):
+    store, held = ES.event_store(spark, job_dir(spark, "documents")), []
+    parse, write = ES.JA.event_documents, store.write_tables
+    monkeypatch.setattr(ES.JA, "event_documents", lambda docs: held.append(parse(docs)) or held[0])
+    monkeypatch.setattr(store, "write_tables", lambda *a: held.append(held[0][0].storageLevel.useDisk) or write(*a))
+    # a made-up document
+    docs = spark.createDataFrame([('[{"time": "2026-03-02 10:00:00", "event": "a"}]',)], "value string")
+    assert ES.append_documents(store, docs)["appended"] == 1 and held[1]
